@@ -10,8 +10,12 @@ Parquet scans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from greenledger.operators import approx, contracts, emissions, master, modeling, risk, scores
+from greenledger.plans import etl
+from greenledger.session import work_dir
+from greenledger.sources import catalog
 from greenledger.sources.tables import Tables
 
 
@@ -247,3 +251,47 @@ def approx_reporting_companies(spark: SparkSession, source_dir: str) -> DataFram
 
 def approx_co2e_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.co2e_quantiles(_t(spark, source_dir).scope_emissions)
+
+
+# Stores, exports and views ---------------------------------------------------------
+# These jobs write under the session's work folder (spark.checkpoint.dir) and
+# return what a reader of the written output sees.
+
+
+def master_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the master table as an ordered CSV and read the export back with types."""
+    t = _t(spark, source_dir)
+    root = work_dir(spark, "master_export")
+    etl.export_master_csv(master.esg_master(t.company, t.scope_emissions, t.pillar_score, t.supplier_audit), root)
+    return etl.read_master_csv(spark, root)
+
+
+def emissions_partitioned_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store emissions partitioned by reporting year; rows read back per year."""
+    root = work_dir(spark, "emissions_by_year")
+    catalog.store_partitioned(_t(spark, source_dir).scope_emissions, root)
+    return (
+        catalog.read_partitioned(spark, root)
+        .groupBy("reporting_year")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+def validated_emissions_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classify every emission row, commit published and quarantined rows together,
+    and return the committed rows."""
+    t = _t(spark, source_dir)
+    root = work_dir(spark, "emissions_published")
+    etl.publish_validated_emissions(t.scope_emissions, t.company, root)
+    return catalog.read_partitioned(spark, root).select(*etl.PUBLISH_COLUMNS)
+
+
+def named_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register the three named views and count the rows each returns."""
+    etl.register_views(_t(spark, source_dir))
+    return etl.view_row_counts(spark)
+
+
+def schema_bootstrap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create any missing table under ``source_dir`` and report every table's columns and rows."""
+    return catalog.bootstrap(spark, source_dir)

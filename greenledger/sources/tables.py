@@ -7,23 +7,46 @@ does not use and pushes its filters into the Parquet scan.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``: ``<root>/<name>.parquet`` or ``<root>/<name>``."""
-    root = root.rstrip("/")
-    plain = f"{root}/{name}"
-    if "://" not in root and not os.path.exists(f"{plain}.parquet") and os.path.isdir(plain):
-        return plain
+from greenledger.sources import storage
+
+
+def resolve(spark: SparkSession, path: str) -> str:
+    """A Parquet location to read: the newest committed version of a versioned folder,
+    otherwise ``path`` itself."""
+    if storage.is_dir(spark, path) and storage.is_versioned(spark, path):
+        current = storage.current_version(spark, path)
+        if current is None:
+            raise FileNotFoundError(f"no committed version under {path}")
+        return current
+    return path
+
+
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """True when ``root`` holds table ``name`` as a file, a folder or a committed version."""
+    for path in (f"{root.rstrip('/')}/{name}.parquet", f"{root.rstrip('/')}/{name}"):
+        if storage.exists(spark, path):
+            if storage.is_dir(spark, path) and storage.is_versioned(spark, path):
+                return storage.current_version(spark, path) is not None
+            return True
+    return False
+
+
+def locate(spark: SparkSession, root: str, name: str) -> str:
+    """Readable location of table ``name`` under ``root``."""
+    plain = f"{root.rstrip('/')}/{name}"
+    if storage.exists(spark, f"{plain}.parquet"):
+        return f"{plain}.parquet"
+    if storage.exists(spark, plain):
+        return resolve(spark, plain)
     return f"{plain}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(locate(spark, root, name))
 
 
 class Tables(Mapping[str, DataFrame]):
