@@ -118,6 +118,8 @@ def audit_trend(audits: DataFrame) -> DataFrame:
     Exact repeats count once.  The yearly aggregate comes first, so the
     per-ticker window holds one row per year.
     """
+    # Dedup and yearly sums are partial (map-side) aggregates, so even a
+    # ticker holding a large share of the rows is combined before each shuffle.
     distinct = audits.select(
         "ticker",
         "reporting_year",
