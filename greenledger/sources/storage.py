@@ -34,6 +34,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    """(path, modification time, length) of a file or folder, or None when absent."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    st = fs.getFileStatus(p)
+    return (str(st.getPath()), int(st.getModificationTime()), int(st.getLen()))
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from greenledger.sources import storage
 
@@ -45,8 +46,28 @@ def locate(spark: SparkSession, root: str, name: str) -> str:
     return f"{plain}.parquet"
 
 
+_SCHEMAS: dict[tuple, T.StructType] = {}
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet, inferring its schema from the file footers only once per version.
+
+    Schema inference runs a Spark job over the footers; the inferred schema is
+    kept per (path, modification time, length), so a replaced file or a new
+    version folder is inferred again.
+    """
+    key = storage.fingerprint(spark, path)
+    schema = _SCHEMAS.get(key) if key else None
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    if key:
+        _SCHEMAS[key] = df.schema
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(locate(spark, root, name))
+    return read_parquet(spark, locate(spark, root, name))
 
 
 class Tables(Mapping[str, DataFrame]):
