@@ -137,6 +137,55 @@ ORDER BY ticker NULLS FIRST, reporting_year NULLS FIRST, risk_type
 """
 
 
+def cluster_risk_heatmap(
+    risks: DataFrame,
+    stages: Sequence[tuple[str, str]] = model.STAGE_COLUMNS,
+    vocabulary=model.RISK_TYPES,
+) -> DataFrame:
+    """Cluster heat map of the table-wide latest risk year: one row per canonical risk
+    type, one column per stage holding the mean recomputed score over all companies.
+
+    Risk types are mapped to their canonical label (aliases and case folded;
+    unmapped values keep their stored text).  Cells are averaged, so repeated
+    cells weigh in as often as they occur; rows without a score are skipped.
+    One conditional aggregate, combined on the map side.
+    """
+    from greenledger.operators.emissions import latest_year
+
+    latest = risks.where(F.col("reporting_year") == latest_year(risks))
+    label = F.coalesce(X.vocabulary_label(F.col("risk_type"), vocabulary), F.col("risk_type"))
+    cells = latest.select(label.alias("risk_type"), "stage", X.inherent_score().alias("s"))
+    aggs = [F.avg(F.when(F.col("stage") == name, F.col("s"))).alias(column) for name, column in stages]
+    return (
+        cells.groupBy("risk_type")
+        .agg(*aggs)
+        .select(latest_year(risks).cast("int").alias("reporting_year"), "risk_type", *[c for _, c in stages])
+        .orderBy("risk_type")
+    )
+
+
+CLUSTER_RISK_HEATMAP_SQL = """
+WITH latest AS (
+  SELECT COALESCE(CASE
+           WHEN lower(trim(risk_type)) IN ('environmental', 'env') THEN 'Environmental'
+           WHEN lower(trim(risk_type)) IN ('carbon') THEN 'Carbon'
+           WHEN lower(trim(risk_type)) IN ('social') THEN 'Social'
+           WHEN lower(trim(risk_type)) IN ('governance', 'gov') THEN 'Governance'
+           WHEN lower(trim(risk_type)) IN ('operational', 'op') THEN 'Operational' END, risk_type) AS risk_type,
+         stage, likelihood * impact AS s
+  FROM risk_matrix WHERE reporting_year = (SELECT MAX(reporting_year) FROM risk_matrix)
+)
+SELECT (SELECT CAST(MAX(reporting_year) AS INTEGER) FROM risk_matrix) AS reporting_year, risk_type,
+       AVG(CASE WHEN stage = 'Active Ingredient Synthesis' THEN s END) AS active_ingredient_synthesis,
+       AVG(CASE WHEN stage = 'Cold-Chain Distribution' THEN s END) AS cold_chain_distribution,
+       AVG(CASE WHEN stage = 'Final Delivery' THEN s END) AS final_delivery,
+       AVG(CASE WHEN stage = 'Formulation & Fill' THEN s END) AS formulation_fill,
+       AVG(CASE WHEN stage = 'Ingredient Sourcing' THEN s END) AS ingredient_sourcing,
+       AVG(CASE WHEN stage = 'Packaging' THEN s END) AS packaging
+FROM latest GROUP BY risk_type ORDER BY risk_type
+"""
+
+
 def risk_preview(risks: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` risk rows in natural-key order, with the recomputed score.
 

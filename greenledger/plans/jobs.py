@@ -189,6 +189,10 @@ def opportunity_value_summary(spark: SparkSession, source_dir: str) -> DataFrame
     return risk.opportunity_value_summary(_t(spark, source_dir).opportunity)
 
 
+def cluster_risk_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.cluster_risk_heatmap(_t(spark, source_dir).risk_matrix)
+
+
 def residual_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return modeling.residual_risk_predictions(_t(spark, source_dir).risk_matrix)
 
