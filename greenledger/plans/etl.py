@@ -180,26 +180,23 @@ def quarantined(spark: SparkSession, root: str) -> DataFrame:
 # Restatements
 
 
-def apply_disclosure_batch(spark: SparkSession, root: str, batch: DataFrame) -> str:
-    """Merge a batch of emission disclosures into the current table under ``root``
-    and commit the result as its next version.
+def apply_disclosure_batch(spark: SparkSession, root: str, batch: DataFrame) -> list[str]:
+    """Merge a batch of emission disclosures into the current table under ``root``.
 
-    A later disclosure of the same line replaces the earlier one; the merge is
-    order-independent and idempotent, so reapplying a batch, or rerunning
-    after a stop, leaves the same table.
+    The table is versioned per reporting year: only the years present in the
+    batch are merged and committed again.  A later disclosure of the same line
+    replaces the earlier one; the merge is order-independent and idempotent,
+    so reapplying a batch, or rerunning after a stop, leaves the same table.
     """
-    path = storage.current_version(spark, root)
-    current = None if path is None else spark.read.parquet(path)
-    committed = storage.commit_version(spark, root, emissions.merge_restatements(current, batch))
-    assert committed is not None
-    return committed
+    return storage.commit_partitions(spark, root, "reporting_year", batch, emissions.merge_restatements)
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
-    path = storage.current_version(spark, root)
-    if path is None:
+    """The current disclosures: the newest committed version of every year."""
+    df = storage.read_partitions(spark, root, "reporting_year")
+    if df is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(path)
+    return df
 
 
 # ---------------------------------------------------------------------------

@@ -18,6 +18,7 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -61,19 +62,6 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def read_first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a text file, read by the driver without scanning the file."""
-    fs, p = _fs_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return None if line is None else str(line)
-    finally:
-        stream.close()
-
-
 def versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     """(version number, committed) of every version folder under ``root``, ascending."""
     out = []
@@ -123,3 +111,60 @@ def commit_version(
         return None
     touch(spark, f"{target}/{COMMIT_MARKER}")
     return target
+
+
+# ---------------------------------------------------------------------------
+# Tables versioned per partition
+
+NULL_PARTITION = "__null__"
+
+
+def partition_folder(root: str, column: str, value: object) -> str:
+    return f"{root.rstrip('/')}/{column}={NULL_PARTITION if value is None else value}"
+
+
+def current_partitions(spark: SparkSession, root: str, column: str) -> list[str]:
+    """Newest committed version folder of every partition under ``root``."""
+    out = []
+    for name in sorted(children(spark, root)):
+        if name.startswith(f"{column}="):
+            current = current_version(spark, f"{root.rstrip('/')}/{name}")
+            if current:
+                out.append(current)
+    return out
+
+
+def read_partitions(spark: SparkSession, root: str, column: str) -> DataFrame | None:
+    """The whole table: the current version of each partition (None before the first commit).
+    Partition values are stored inside the files, so no folder parsing is needed."""
+    paths = current_partitions(spark, root, column)
+    return spark.read.parquet(*paths) if paths else None
+
+
+def commit_partitions(
+    spark: SparkSession,
+    root: str,
+    column: str,
+    updates: DataFrame,
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+) -> list[str]:
+    """Apply ``updates`` partition by partition: for each value of ``column`` present in
+    the updates, ``merge(current rows of that partition, its updates)`` is committed as
+    the partition's next version.  Untouched partitions are not rewritten, so the
+    cost of a batch follows the partitions it touches, not the table size.
+
+    The distinct partition values of the updates are collected (bounded by the
+    partition domain, such as reporting years).  Each partition commits on its
+    own; with an idempotent ``merge`` a rerun after a stop completes the rest.
+    """
+    values = [r[0] for r in updates.select(column).distinct().collect()]
+    committed = []
+    for value in sorted(values, key=lambda v: (v is not None, v)):
+        folder = partition_folder(root, column, value)
+        current_path = current_version(spark, folder)
+        current = spark.read.parquet(current_path) if current_path else None
+        part = updates.where(F.col(column).eqNullSafe(F.lit(value)))
+        path = commit_version(spark, folder, merge(current, part))
+        if path:
+            committed.append(path)
+    return committed

@@ -28,11 +28,6 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame | None:
-    path = storage.current_version(spark, root)
-    return None if path is None else spark.read.parquet(path)
-
-
 def _null_safe_key_match(left: DataFrame, right: DataFrame, key: list[str]):
     cond = None
     for k in key:
@@ -41,16 +36,24 @@ def _null_safe_key_match(left: DataFrame, right: DataFrame, key: list[str]):
     return cond
 
 
-def replace_rows(spark: SparkSession, root: str, updates: DataFrame, key: list[str]) -> None:
-    """Commit a new version of ``root`` in which ``updates`` replace the rows with the
-    same key (nulls equal) and add new keys.  Repeating it changes nothing."""
-    current = _current(spark, root)
-    if current is None:
-        merged = updates
-    else:
-        kept = current.join(updates.select(*key), _null_safe_key_match(current, updates.select(*key), key), "left_anti")
-        merged = kept.unionByName(updates)
-    storage.commit_version(spark, root, merged)
+def replace_rows(spark: SparkSession, root: str, updates: DataFrame, key: list[str], partition: str) -> None:
+    """Make ``updates`` replace the rows with the same key (nulls equal) and add new keys,
+    committing only the partitions the updates touch.  Repeating it changes nothing."""
+
+    def merge(current: DataFrame | None, part: DataFrame) -> DataFrame:
+        if current is None:
+            return part
+        keys = part.select(*key)
+        return current.join(keys, _null_safe_key_match(current, keys, key), "left_anti").unionByName(part)
+
+    storage.commit_partitions(spark, root, partition, updates, merge)
+
+
+def current(spark: SparkSession, root: str, partition: str = "reporting_year") -> DataFrame:
+    df = storage.read_partitions(spark, root, partition)
+    if df is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return df
 
 
 def stream_scope3_share(
@@ -71,7 +74,9 @@ def stream_scope3_share(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         shares = batch.select(*KEY, "scope3", "total", X.safe_pct("scope3", "total").alias("scope3_pct"))
-        replace_rows(batch.sparkSession, result_root, shares, KEY)
+        shares.persist()
+        replace_rows(batch.sparkSession, result_root, shares, KEY, "reporting_year")
+        shares.unpersist()
 
     query = (
         sums.writeStream.outputMode("update")
@@ -81,7 +86,7 @@ def stream_scope3_share(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(storage.current_version(spark, result_root))
+    return current(spark, result_root)
 
 
 def stream_contract_violations(
@@ -102,11 +107,9 @@ def stream_contract_violations(
     rules = ["scope_domain", "year_range", "unknown_unit", "null_amount"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        long_form = batch.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("violations")) for r in rules])
-            ).alias("r")
-        ).select("r.rule", "r.violations")
+        long_form = batch.select(*[F.col(r).cast("long").alias(r) for r in rules]).unpivot(
+            [], rules, "rule", "violations"
+        )
         storage.commit_version(batch.sparkSession, result_root, long_form)
 
     query = (
@@ -134,8 +137,9 @@ def stream_emissions_upsert(
     rows = read_stream(spark, folder, schema, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        storage.commit_version(s, result_root, E.merge_restatements(_current(s, result_root), batch))
+        batch.persist()
+        storage.commit_partitions(batch.sparkSession, result_root, "reporting_year", batch, E.merge_restatements)
+        batch.unpersist()
 
     query = (
         rows.writeStream.foreachBatch(merge)
@@ -144,4 +148,4 @@ def stream_emissions_upsert(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(storage.current_version(spark, result_root))
+    return current(spark, result_root)

@@ -252,3 +252,19 @@ def test_streams_equal_batch_and_survive_restart(spark, sf_small, scratch):
     alerts2 = SR.stream_hotspot_alerts(spark, rin, rk.schema, f"{scratch}/alerts", f"{scratch}/ckpt4")
     assert_rows_equal(alerts2.collect(), SR.alerts(rk).collect())
     assert alerts.select("risk_id").distinct().count() == alerts.count()
+
+
+def test_restatement_batches_rewrite_only_touched_years(spark, scratch):
+    schema = ("ticker string, reporting_year int, scope int, co2e_mt_million double, source_disclosure string, "
+              "third_party_verified int, unit string, disclosed_at timestamp")
+    first = spark.createDataFrame([("A", 2020, 1, 1.0, "s", 1, "Mt", None), ("A", 2021, 1, 2.0, "s", 1, "Mt", None),
+                                   ("A", None, 1, 9.0, "s", 1, "Mt", None)], schema)
+    root = f"{scratch}/current"
+    etl.apply_disclosure_batch(spark, root, first)
+    second = spark.createDataFrame([("A", 2021, 1, 5.0, "s", 1, "Mt", None)], schema)
+    etl.apply_disclosure_batch(spark, root, second)
+    etl.apply_disclosure_batch(spark, root, second)
+    assert [n for n, _ in storage.versions(spark, f"{root}/reporting_year=2020")] == [1]
+    assert [n for n, _ in storage.versions(spark, f"{root}/reporting_year=2021")] == [1, 2, 3]
+    rows = {r["reporting_year"]: r["co2e_mt_million"] for r in etl.current_table(spark, root).collect()}
+    assert rows == {2020: 1.0, 2021: 5.0, None: 9.0}
