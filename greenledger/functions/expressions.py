@@ -130,3 +130,17 @@ def pad_report_line(ticker: str | Column = "ticker", pct: str | Column = "pct_sc
     return F.when(
         col(pct).isNotNull(), F.format_string("%-6s %5.1f%%", col(ticker), col(pct))
     )
+
+
+def format_amount(c: str | Column, decimals: int = 2) -> Column:
+    """A number as text with thousands separators and fixed decimals ('12,345.60')."""
+    return F.format_number(col(c), decimals)
+
+
+def cluster_mean_text(year: str | Column, mean_pct: str | Column) -> Column:
+    """Report text of the cluster mean Scope 3 share: 'Cluster avg Scope 3 share (year 2023): 91.5%'.
+    Null when the mean is null."""
+    return F.when(
+        col(mean_pct).isNotNull(),
+        F.format_string("Cluster avg Scope 3 share (year %d): %.1f%%", col(year), col(mean_pct)),
+    )

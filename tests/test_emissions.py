@@ -244,3 +244,36 @@ def test_sorted_outputs(spark, sf_small):
 
 def test_unit_factors_are_the_declared_ones():
     assert model.UNIT_FACTORS == {"Mt": 1.0, "kt": 0.001, "t": 0.000001}
+
+
+def test_master_edge_cases(spark):
+    company = spark.createDataFrame(
+        [("A", "a", "x", 1), ("B", "b", "y", 0), ("C", "c", "z", None)],
+        "ticker string, name string, hq_city string, sbti_validated int",
+    )
+    df = em(spark, [("A", 2020, 1, 1.0), ("A", 2020, 2, 1.0), ("A", 2020, 3, 2.0), ("ZZZ", 2020, 3, 5.0),
+                    ("a", 2020, 3, 5.0)])
+    scores = spark.createDataFrame(
+        [(1, "A", 2020, 1.0, 2.0, 3.0, 2.0, None, None), (2, "A", 2020, 4.0, 5.0, 6.0, 5.0, None, None),
+         (3, "B", 2020, 1.0, 1.0, 1.0, 1.0, None, None)],
+        "score_id bigint, ticker string, reporting_year int, pillar_e double, pillar_s double, pillar_g double, "
+        "composite double, source string, assurance string",
+    )
+    audits = spark.createDataFrame(
+        [(1, "A", 2019, 50.0, 1, 1, 1), (2, "A", 2020, 80.0, 1, 1, 1)],
+        "audit_id bigint, ticker string, reporting_year int, pass_rate_pct double, suppliers_total bigint, "
+        "suppliers_flagged_high_risk bigint, suppliers_remediated bigint",
+    )
+    rows = M.esg_master(company, df, scores, audits).collect()
+    assert [(r["ticker"], r["reporting_year"]) for r in rows] == [("A", 2020), ("A", 2020), ("B", None), ("C", None)]
+    assert {r["composite"] for r in rows if r["ticker"] == "A"} == {2.0, 5.0}
+    assert all(r["supplier_compliance_pct"] == 80.0 for r in rows if r["ticker"] == "A")
+    assert rows[2]["pillar_e"] is None and rows[2]["scope3_pct"] is None
+    shares = {r["ticker"] for r in E.scope3_share(df).collect()}
+    assert {"ZZZ", "a"} <= shares
+
+
+def test_cluster_mean_line(spark):
+    df = em(spark, [("A", 2023, 1, 1.0), ("A", 2023, 3, 9.0), ("B", 2023, 1, 1.0), ("B", 2023, 3, 1.0)])
+    row = E.cluster_mean_line(df).collect()[0]
+    assert row["line"] == "Cluster avg Scope 3 share (year 2023): 70.0%"

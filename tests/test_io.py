@@ -268,3 +268,10 @@ def test_restatement_batches_rewrite_only_touched_years(spark, scratch):
     assert [n for n, _ in storage.versions(spark, f"{root}/reporting_year=2021")] == [1, 2, 3]
     rows = {r["reporting_year"]: r["co2e_mt_million"] for r in etl.current_table(spark, root).collect()}
     assert rows == {2020: 1.0, 2021: 5.0, None: 9.0}
+
+
+def test_malformed_lines_are_seen_when_only_counting(spark, scratch):
+    path = write_text(f"{scratch}/r.csv", "ticker,reporting_year,scope,co2e_mt_million\nA,2020,1,2.0\nB,2020,1,2.0,9\n")
+    data, obs = csv_io.load_checked(csv_io.read_by_header(spark, path, model.source_schema("scope_emissions")))
+    assert data.count() == 2
+    assert obs.get["malformed"] == 1
