@@ -15,6 +15,7 @@ the same code works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -63,13 +64,21 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
-    """(version number, committed) of every version folder under ``root``, ascending."""
-    out = []
-    for name in children(spark, root):
-        m = _VERSION.match(name)
-        if m:
-            out.append((int(m.group(1)), exists(spark, f"{root.rstrip('/')}/{name}/{COMMIT_MARKER}")))
-    return sorted(out)
+    """(version number, committed) of every version folder under ``root``, ascending.
+
+    Two listings: the version folders, and the commit markers found by one glob.
+    """
+    numbers = [int(m.group(1)) for m in (_VERSION.match(n) for n in children(spark, root)) if m]
+    if not numbers:
+        return []
+    fs, p = _fs_path(spark, f"{root.rstrip('/')}/v=*/{COMMIT_MARKER}")
+    found = fs.globStatus(p) or []
+    committed = {
+        int(m.group(1))
+        for m in (_VERSION.match(st.getPath().getParent().getName()) for st in found)
+        if m
+    }
+    return sorted((n, n in committed) for n in numbers)
 
 
 def version_path(root: str, number: int) -> str:
@@ -141,6 +150,20 @@ def read_partitions(spark: SparkSession, root: str, column: str) -> DataFrame |
     return spark.read.parquet(*paths) if paths else None
 
 
+def _rename(spark: SparkSession, src: str, dst: str) -> None:
+    fs, s = _fs_path(spark, src)
+    _, d = _fs_path(spark, dst)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this module created earlier in the same call."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def commit_partitions(
     spark: SparkSession,
     root: str,
@@ -148,23 +171,44 @@ def commit_partitions(
     updates: DataFrame,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
 ) -> list[str]:
-    """Apply ``updates`` partition by partition: for each value of ``column`` present in
-    the updates, ``merge(current rows of that partition, its updates)`` is committed as
-    the partition's next version.  Untouched partitions are not rewritten, so the
-    cost of a batch follows the partitions it touches, not the table size.
-
-    The distinct partition values of the updates are collected (bounded by the
-    partition domain, such as reporting years).  Each partition commits on its
-    own; with an idempotent ``merge`` a rerun after a stop completes the rest.
+    """Apply ``updates`` to the partitions of ``column`` they touch.
+
+    ``merge(current rows of the touched partitions, updates)`` must keep each
+    partition's rows in that partition (its keys include ``column``).  The
+    merged rows of all touched partitions are written in one Spark job into a
+    staging folder, split by partition; each partition folder is then moved
+    into place as that partition's next version and marked committed.
+    Untouched partitions are neither read nor rewritten, so the cost of a batch
+    follows the partitions it touches, not the table size.  With an idempotent
+    ``merge`` a rerun after a stop completes an interrupted batch.
+
+    The distinct partition values of the updates are collected to the driver;
+    they are bounded by the partition domain (such as reporting years).
     """
     values = [r[0] for r in updates.select(column).distinct().collect()]
+    if not values:
+        return []
+    folders = {v: partition_folder(root, column, v) for v in values}
+    listed = {f: versions(spark, f) for f in folders.values()}
+    current_paths = [
+        version_path(f, max(n for n, ok in vs if ok)) for f, vs in listed.items() if any(ok for _, ok in vs)
+    ]
+    current = spark.read.parquet(*current_paths) if current_paths else None
+    merged = merge(current, updates)
+    part_col = "_partition"
+    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    merged.withColumn(part_col, F.col(column)).write.partitionBy(part_col).parquet(staging)
+    written = {name.split("=", 1)[1] for name in children(spark, staging) if name.startswith(f"{part_col}=")}
     committed = []
-    for value in sorted(values, key=lambda v: (v is not None, v)):
-        folder = partition_folder(root, column, value)
-        current_path = current_version(spark, folder)
-        current = spark.read.parquet(current_path) if current_path else None
-        part = updates.where(F.col(column).eqNullSafe(F.lit(value)))
-        path = commit_version(spark, folder, merge(current, part))
-        if path:
-            committed.append(path)
+    for value, folder in folders.items():
+        label = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+        taken = [n for n, _ in listed[folder]]
+        target = version_path(folder, (taken[-1] if taken else 0) + 1)
+        if label in written:
+            _rename(spark, f"{staging}/{part_col}={label}", target)
+        else:
+            spark.createDataFrame([], merged.schema).write.parquet(target)
+        touch(spark, f"{target}/{COMMIT_MARKER}")
+        committed.append(target)
+    _remove_own(spark, staging)
     return committed
