@@ -12,6 +12,7 @@ that is replayed after a restart never counts twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +24,15 @@ from greenledger.sources import storage
 KEY = ["ticker", "reporting_year"]
 
 
+CATCH_UP = {"availableNow": True}
+
+
+def start_writer(writer: DataStreamWriter, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start ``writer`` with its checkpoint; ``trigger`` takes DataStreamWriter.trigger keywords
+    (default: process everything available, then stop)."""
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start()
+
+
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """A folder of Parquet files as a stream, ``files_per_batch`` files per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -56,15 +66,16 @@ def current(spark: SparkSession, root: str, partition: str = "reporting_year") -
     return df
 
 
-def stream_scope3_share(
-    spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str, files_per_batch: int = 1
-) -> DataFrame:
+def start_scope3_share(
+    spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str,
+    files_per_batch: int = 1, trigger: dict | None = None,
+) -> StreamingQuery:
     """Keep the per company-year Scope 3 share current as emission files arrive.
 
     Sums live in Spark's state store (one entry per company-year, no
     watermark, so late rows still count).  Each micro-batch emits the groups it
-    changed with their complete sums, and those rows replace the stored ones.
-    Returns the result table after all available files are processed.
+    changed with their complete sums, and those rows replace the stored ones in
+    the years they belong to.
     """
     rows = read_stream(spark, folder, schema, files_per_batch)
     sums = rows.groupBy(*KEY).agg(
@@ -78,20 +89,21 @@ def stream_scope3_share(
         replace_rows(batch.sparkSession, result_root, shares, KEY, "reporting_year")
         shares.unpersist()
 
-    query = (
-        sums.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return current(spark, result_root)
+    return start_writer(sums.writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger)
 
 
-def stream_contract_violations(
+def stream_scope3_share(
     spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
+    """Process every available emission file, then return the result table."""
+    start_scope3_share(spark, folder, schema, result_root, checkpoint, files_per_batch).awaitTermination()
+    return current(spark, result_root)
+
+
+def start_contract_violations(
+    spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str,
+    files_per_batch: int = 1, trigger: dict | None = None,
+) -> StreamingQuery:
     """Running counts of emission contract violations over all rows that have arrived:
     scope_domain, year_range, unknown_unit and null_amount.
 
@@ -112,27 +124,29 @@ def stream_contract_violations(
         )
         storage.commit_version(batch.sparkSession, result_root, long_form)
 
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(storage.current_version(spark, result_root))
+    return start_writer(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
 
 
-def stream_emissions_upsert(
+def stream_contract_violations(
     spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
+    """Process every available emission file, then return the counts."""
+    start_contract_violations(spark, folder, schema, result_root, checkpoint, files_per_batch).awaitTermination()
+    return spark.read.parquet(storage.current_version(spark, result_root))
+
+
+def start_emissions_upsert(
+    spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str,
+    files_per_batch: int = 1, trigger: dict | None = None,
+) -> StreamingQuery:
     """Merge a stream of disclosures into the current table: per disclosure line the
     latest ``disclosed_at`` wins (null earliest), ties to the larger amount, then
     the larger unit text.
 
     The merge keeps the greatest row per line under a fixed ordering, so an
     older disclosure that arrives late never replaces a newer one, and
-    repeating a batch changes nothing.
+    repeating a batch changes nothing.  Only the years a batch touches are
+    read and rewritten.
     """
     rows = read_stream(spark, folder, schema, files_per_batch)
 
@@ -141,11 +155,12 @@ def stream_emissions_upsert(
         storage.commit_partitions(batch.sparkSession, result_root, "reporting_year", batch, E.merge_restatements)
         batch.unpersist()
 
-    query = (
-        rows.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    return start_writer(rows.writeStream.foreachBatch(merge), checkpoint, trigger)
+
+
+def stream_emissions_upsert(
+    spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Process every available disclosure file, then return the current table."""
+    start_emissions_upsert(spark, folder, schema, result_root, checkpoint, files_per_batch).awaitTermination()
     return current(spark, result_root)

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from greenledger import model
 from greenledger.functions import expressions as X
-from greenledger.streaming.emissions import read_stream
+from greenledger.streaming.emissions import read_stream, start_writer
 
 ALERT_COLUMNS = ["risk_id", "ticker", "reporting_year", "stage", "risk_type", "inherent_score", "risk_level"]
 
@@ -27,18 +28,23 @@ def alerts(risks: DataFrame, elevated: int = model.ELEVATED_THRESHOLD) -> DataFr
     )
 
 
-def stream_hotspot_alerts(
-    spark: SparkSession, folder: str, schema: T.StructType, sink: str, checkpoint: str, files_per_batch: int = 1
-) -> DataFrame:
-    """Append an alert for each arriving elevated or critical risk cell to ``sink``;
-    returns the alerts committed so far."""
-    query = (
+def start_hotspot_alerts(
+    spark: SparkSession, folder: str, schema: T.StructType, sink: str, checkpoint: str,
+    files_per_batch: int = 1, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append an alert for each arriving elevated or critical risk cell to ``sink``."""
+    writer = (
         alerts(read_stream(spark, folder, schema, files_per_batch))
         .writeStream.format("parquet")
         .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(sink)
+        .option("path", sink)
     )
-    query.awaitTermination()
+    return start_writer(writer, checkpoint, trigger)
+
+
+def stream_hotspot_alerts(
+    spark: SparkSession, folder: str, schema: T.StructType, sink: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Process every available risk file, then return the alerts committed so far."""
+    start_hotspot_alerts(spark, folder, schema, sink, checkpoint, files_per_batch).awaitTermination()
     return spark.read.parquet(sink)

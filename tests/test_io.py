@@ -275,3 +275,15 @@ def test_malformed_lines_are_seen_when_only_counting(spark, scratch):
     data, obs = csv_io.load_checked(csv_io.read_by_header(spark, path, model.source_schema("scope_emissions")))
     assert data.count() == 2
     assert obs.get["malformed"] == 1
+
+
+def test_continuous_alert_stream_can_be_stopped(spark, sf_small, scratch):
+    rk = read_table(spark, sf_small, "risk_matrix")
+    rin = _split(spark, rk, f"{scratch}/rin")
+    query = SR.start_hotspot_alerts(spark, rin, rk.schema, f"{scratch}/alerts", f"{scratch}/ckpt",
+                                    trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{scratch}/alerts").count() == SR.alerts(rk).count()
