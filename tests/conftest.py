@@ -43,9 +43,10 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_odd() -> str:
     """The small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")
-    ) else os.path.join(data_root(), "odd")
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
