@@ -166,6 +166,50 @@ WINDOW w AS (PARTITION BY ticker ORDER BY reporting_year)
 """
 
 
+def supplier_remediation(audits: DataFrame) -> DataFrame:
+    """Share of high-risk suppliers that were remediated, per company and year.
+
+    Exact repeated rows count once.  Sums run over rows with both counts
+    present; remediation_pct is null when no supplier was flagged.
+    """
+    both = F.col("suppliers_flagged_high_risk").isNotNull() & F.col("suppliers_remediated").isNotNull()
+    distinct = audits.select(
+        "ticker", "reporting_year", "pass_rate_pct", "suppliers_total", "suppliers_flagged_high_risk",
+        "suppliers_remediated",
+    ).dropDuplicates()
+    return (
+        distinct.groupBy(*KEY)
+        .agg(
+            F.sum(F.when(both, F.col("suppliers_flagged_high_risk"))).alias("flagged"),
+            F.sum(F.when(both, F.col("suppliers_remediated"))).alias("remediated"),
+        )
+        .select(
+            *KEY,
+            "flagged",
+            "remediated",
+            X.safe_pct(F.col("remediated").cast("double"), F.col("flagged").cast("double")).alias("remediation_pct"),
+        )
+    )
+
+
+SUPPLIER_REMEDIATION_SQL = """
+WITH d AS (
+  SELECT DISTINCT ticker, reporting_year, pass_rate_pct, suppliers_total, suppliers_flagged_high_risk,
+         suppliers_remediated FROM supplier_audit
+)
+SELECT ticker, reporting_year,
+       SUM(CASE WHEN suppliers_flagged_high_risk IS NOT NULL AND suppliers_remediated IS NOT NULL
+                THEN suppliers_flagged_high_risk END) AS flagged,
+       SUM(CASE WHEN suppliers_flagged_high_risk IS NOT NULL AND suppliers_remediated IS NOT NULL
+                THEN suppliers_remediated END) AS remediated,
+       CAST(SUM(CASE WHEN suppliers_flagged_high_risk IS NOT NULL AND suppliers_remediated IS NOT NULL
+                     THEN suppliers_remediated END) AS DOUBLE)
+         / NULLIF(CAST(SUM(CASE WHEN suppliers_flagged_high_risk IS NOT NULL AND suppliers_remediated IS NOT NULL
+                               THEN suppliers_flagged_high_risk END) AS DOUBLE), 0) * 100 AS remediation_pct
+FROM d GROUP BY ticker, reporting_year
+"""
+
+
 def sbti_coverage(company: DataFrame) -> DataFrame:
     """How many companies have a validated science-based climate target."""
     return company.agg(

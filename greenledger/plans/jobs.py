@@ -92,6 +92,10 @@ def emissions_exact_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return emissions.emissions_exact_dedup(_t(spark, source_dir).scope_emissions)
 
 
+def verified_emissions_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return emissions.verified_emissions_share(_t(spark, source_dir).scope_emissions)
+
+
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return emissions.surrogate_keys(_t(spark, source_dir).scope_emissions)
 
@@ -125,6 +129,10 @@ def audit_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return scores.audit_trend(_t(spark, source_dir).supplier_audit)
 
 
+def supplier_remediation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scores.supplier_remediation(_t(spark, source_dir).supplier_audit)
+
+
 def sbti_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return scores.sbti_coverage(_t(spark, source_dir).company)
 

@@ -277,3 +277,13 @@ def test_cluster_mean_line(spark):
     df = em(spark, [("A", 2023, 1, 1.0), ("A", 2023, 3, 9.0), ("B", 2023, 1, 1.0), ("B", 2023, 3, 1.0)])
     row = E.cluster_mean_line(df).collect()[0]
     assert row["line"] == "Cluster avg Scope 3 share (year 2023): 70.0%"
+
+
+def test_verified_share_uses_normalized_amounts(spark):
+    df = em(spark, [
+        ("A", 2020, 1, 1.0, None, 1, "Mt"), ("A", 2020, 3, 3000.0, None, 0, "kt"), ("A", 2020, 3, 9.0, None, 1, "lbs"),
+        ("B", 2020, 1, 0.0, None, 1, None),
+    ])
+    rows = {r["ticker"]: r for r in E.verified_emissions_share(df).collect()}
+    assert rows["A"]["total"] == pytest.approx(4.0) and rows["A"]["verified_pct"] == pytest.approx(25.0)
+    assert rows["B"]["verified_pct"] is None

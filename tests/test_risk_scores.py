@@ -225,3 +225,14 @@ def test_residual_model_beats_mean_on_held_out_rows(spark, sf_small):
     mse = sum((r["predicted_residual"] - r["residual_score"]) ** 2 for r in pred) / len(pred)
     base = sum((mean - r["residual_score"]) ** 2 for r in pred) / len(pred)
     assert math.isfinite(mse) and mse < base
+
+
+def test_supplier_remediation(spark):
+    audits = spark.createDataFrame(
+        [(None, "A", 2020, 80.0, 100, 10, 5), (None, "A", 2020, 80.0, 100, 10, 5), (None, "A", 2020, 70.0, 50, 10, None),
+         (None, "B", 2020, 90.0, 10, 0, 0)],
+        model.SUPPLIER_AUDIT,
+    )
+    rows = {r["ticker"]: r for r in scores.supplier_remediation(audits).collect()}
+    assert (rows["A"]["flagged"], rows["A"]["remediated"], rows["A"]["remediation_pct"]) == (10, 5, 50.0)
+    assert rows["B"]["remediation_pct"] is None
