@@ -66,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     result = etl.run_etl(spark, args.source_dir, args.catalog, args.export, validate=not args.no_validate)
     result.loads.show(truncate=False)
-    print(f"export: {result.export}\nleaderboard: {result.leaderboard}")
+    print(f"export: {result.export} ({result.exported_rows} rows)\nleaderboard: {result.leaderboard}")
     return 0
 
 

@@ -20,7 +20,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger import model
@@ -46,9 +46,13 @@ def master_order() -> list:
     return [F.asc_nulls_first("ticker"), F.asc_nulls_first("reporting_year")]
 
 
-def export_master_csv(master_rows: DataFrame, root: str, single_file: bool = False) -> str:
-    """Write the master table as an ordered CSV export (ticker, then year, nulls first)."""
-    return csv_io.write_csv(master_rows, root, order_by=master_order(), single_file=single_file)
+def export_master_csv(master_rows: DataFrame, root: str, single_file: bool = False) -> tuple[str, int]:
+    """Write the master table as an ordered CSV export (ticker, then year, nulls first).
+    Returns the committed folder and the number of rows written, counted during the write."""
+    obs = Observation("master_export")
+    counted = master_rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+    path = csv_io.write_csv(counted, root, order_by=master_order(), single_file=single_file)
+    return path, int(obs.get["rows"])
 
 
 def read_master_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -68,6 +72,7 @@ def master_schema(spark: SparkSession):
 class EtlRun:
     loads: DataFrame
     export: str | None
+    exported_rows: int
     leaderboard: str | None
 
 
@@ -107,11 +112,11 @@ def run_etl(
                 "emission contracts failed: " + ", ".join(f"{k}={v}" for k, v in counts.items())
             )
     wide = master.esg_master(tables.company, tables.scope_emissions, tables.pillar_score, tables.supplier_audit)
-    export = export_master_csv(wide, export_root)
+    export, exported = export_master_csv(wide, export_root)
     board = emissions.scope3_leaderboard(tables.scope_emissions)
     report = storage.commit_version(spark, f"{catalog_root.rstrip('/')}/reports/scope3_leaderboard", board)
-    log.info("export committed at %s, leaderboard at %s", export, report)
-    return EtlRun(loads, export, report)
+    log.info("export of %d rows committed at %s, leaderboard at %s", exported, export, report)
+    return EtlRun(loads, export, exported, report)
 
 
 # ---------------------------------------------------------------------------

@@ -104,7 +104,8 @@ def test_master_export_round_trip(spark, sf_small, scratch):
     wide = jobs.esg_master(spark, sf_small)
     root = f"{scratch}/deep/export"
     etl.export_master_csv(wide, root)
-    etl.export_master_csv(wide, root)
+    _, written = etl.export_master_csv(wide, root)
+    assert written == wide.count()
     back = etl.read_master_csv(spark, root)
     assert back.columns == wide.columns
     assert_rows_equal(back.collect(), wide.collect(), ordered=True)
@@ -182,6 +183,7 @@ def test_etl_run_loads_validates_and_exports(spark, scratch):
     write_text(f"{src}/pillar_scores.csv", "ticker,reporting_year,pillar_e,pillar_s,pillar_g,composite\nA,2020,1,2,3,2\n")
     cat, out = f"{scratch}/cat", f"{scratch}/out"
     run = etl.run_etl(spark, src, cat, out)
+    assert run.exported_rows == 2
     loads = {r["table_name"]: (r["status"], r["rows"]) for r in run.loads.collect()}
     assert loads == {"company": ("loaded", 2), "scope_emissions": ("loaded", 4), "pillar_score": ("loaded", 1),
                      "supplier_audit": ("missing", 0)}
