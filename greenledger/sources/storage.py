@@ -176,7 +176,8 @@ def commit_partitions(
     ``merge(current rows of the touched partitions, updates)`` must keep each
     partition's rows in that partition (its keys include ``column``).  The
     merged rows of all touched partitions are written in one Spark job into a
-    staging folder, split by partition; each partition folder is then moved
+    staging folder, split by partition (after a ``rebalance`` on the partition
+    column, so files come out near the advisory size); each partition folder is then moved
     into place as that partition's next version and marked committed.
     Untouched partitions are neither read nor rewritten, so the cost of a batch
     follows the partitions it touches, not the table size.  With an idempotent
@@ -197,7 +198,8 @@ def commit_partitions(
     merged = merge(current, updates)
     part_col = "_partition"
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    merged.withColumn(part_col, F.col(column)).write.partitionBy(part_col).parquet(staging)
+    staged = merged.withColumn(part_col, F.col(column)).hint("rebalance", part_col)
+    staged.write.partitionBy(part_col).parquet(staging)
     written = {name.split("=", 1)[1] for name in children(spark, staging) if name.startswith(f"{part_col}=")}
     committed = []
     for value, folder in folders.items():
