@@ -289,3 +289,15 @@ def test_continuous_alert_stream_can_be_stopped(spark, sf_small, scratch):
     finally:
         query.stop()
     assert spark.read.parquet(f"{scratch}/alerts").count() == SR.alerts(rk).count()
+
+
+def test_strict_read_fails_on_a_ragged_line(spark, scratch):
+    path = write_text(f"{scratch}/r.csv", "ticker,reporting_year,scope,co2e_mt_million\nA,2020,1,2.0\nB,2020\n")
+    rows = csv_io.read_by_header(spark, path, model.source_schema("scope_emissions"), strict=True)
+    with pytest.raises(Exception, match="wrong number of fields"):
+        csv_io.load_checked(rows)[0].count()
+    long_line = write_text(f"{scratch}/l.csv", "ticker,reporting_year,scope,co2e_mt_million\nA,2020,1,2.0\nB,2020,1,2,9\n")
+    with pytest.raises(Exception, match="wrong number of fields"):
+        csv_io.read_by_header(spark, long_line, model.source_schema("scope_emissions"), strict=True).count()
+    with pytest.raises(Exception, match="wrong number of fields"):
+        csv_io.read_by_header(spark, path, model.source_schema("scope_emissions"), strict=True).count()
