@@ -87,30 +87,43 @@ def run_etl(
     """The whole batch job.
 
     1. Create the seven catalog tables if missing (weights seeded once).
-    2. Replace each table from its CSV file; a missing file keeps the old rows.
-    3. With ``validate``, count scope and year violations in emissions and
-       raise :class:`~greenledger.operators.contracts.ContractViolation` with
-       both counts before anything is exported.
-    4. Export the master table as an ordered CSV.
-    5. Store the Scope 3 leaderboard of the latest year as a report table.
-
-    Returns the per-table load report (table_name, status, rows) and the
-    committed export and report folders.
+    2. Read each table's CSV file into a new, not yet visible version; a
+       missing file keeps the table's current rows.  A malformed file stops the
+       run before anything becomes visible.
+    3. With ``validate``, count scope and year violations in the emissions
+       that would become current and raise
+       :class:`~greenledger.operators.contracts.ContractViolation` with both
+       counts; the catalog then keeps its previous rows and no export is made.
+    4. Make the new versions of all loaded tables visible together.
+    5. Export the master table as an ordered CSV and store the Scope 3
+       leaderboard of the latest year as a report table.
+
+    A stop or failure at any step leaves the catalog as it was or fully
+    loaded, so a rerun gives the same tables and export.  Returns the
+    per-table load report (table_name, status, rows), the export folder and
+    its row count, and the leaderboard folder.
     """
     catalog.bootstrap(spark, catalog_root)
     results = [
-        catalog.load_table(spark, f"{source_dir.rstrip('/')}/{file}", catalog_root, table)
+        catalog.load_table(spark, f"{source_dir.rstrip('/')}/{file}", catalog_root, table, defer=True)
         for table, file in sources.items()
     ]
-    loads = catalog.load_results_frame(spark, results)
-    tables = Tables(spark, catalog_root)
+    staged = {r.table: r.version for r in results if r.version}
     if validate:
-        rows = contracts.contract_gate(tables.scope_emissions, gate=False).collect()
+        if "scope_emissions" in staged:
+            candidate = spark.read.parquet(staged["scope_emissions"])
+        else:
+            candidate = Tables(spark, catalog_root).scope_emissions
+        rows = contracts.contract_gate(candidate, gate=False).collect()
         counts = {r["rule"]: int(r["violations"]) for r in rows}
         if any(counts.values()):
             raise contracts.ContractViolation(
                 "emission contracts failed: " + ", ".join(f"{k}={v}" for k, v in counts.items())
             )
+    for version in staged.values():
+        storage.mark_committed(spark, version)
+    loads = catalog.load_results_frame(spark, results)
+    tables = Tables(spark, catalog_root)
     wide = master.esg_master(tables.company, tables.scope_emissions, tables.pillar_score, tables.supplier_audit)
     export, exported = export_master_csv(wide, export_root)
     board = emissions.scope3_leaderboard(tables.scope_emissions)

@@ -95,19 +95,27 @@ def is_versioned(spark: SparkSession, root: str) -> bool:
     return any(_VERSION.match(n) for n in children(spark, root))
 
 
+def mark_committed(spark: SparkSession, version: str) -> None:
+    """Make a written version folder visible to readers."""
+    touch(spark, f"{version.rstrip('/')}/{COMMIT_MARKER}")
+
+
 def commit_version(
     spark: SparkSession,
     root: str,
     df: DataFrame,
     write: Callable[[DataFrameWriter, str], None] | None = None,
     accept: Callable[[], bool] | None = None,
+    defer: bool = False,
 ) -> str | None:
     """Write ``df`` as the next version of ``root`` and commit it.
 
     ``write(writer, path)`` performs the write (Parquet by default).  After
     the write, ``accept()`` may veto the commit (for instance when a metric
     observed during the write shows bad rows); a vetoed version stays
-    uncommitted and invisible.  Returns the committed folder, or None.
+    uncommitted and invisible.  With ``defer`` the version is written but left
+    for the caller to commit with :func:`mark_committed`, so several tables can
+    become visible together.  Returns the written folder, or None when vetoed.
     """
     taken = [n for n, _ in versions(spark, root)]
     target = version_path(root, (taken[-1] if taken else 0) + 1)
@@ -118,7 +126,8 @@ def commit_version(
         write(writer, target)
     if accept is not None and not accept():
         return None
-    touch(spark, f"{target}/{COMMIT_MARKER}")
+    if not defer:
+        mark_committed(spark, target)
     return target
 
 

@@ -194,10 +194,14 @@ def test_etl_run_loads_validates_and_exports(spark, scratch):
     again = etl.run_etl(spark, src, cat, out)
     assert_rows_equal(etl.read_master_csv(spark, out).collect(), exported, ordered=True)
     assert again.export != run.export
+    before = sorted(map(tuple, read_table(spark, cat, "scope_emissions").collect()))
     write_text(f"{src}/emissions_5yr.csv", "ticker,reporting_year,scope,co2e_mt_million\nA,2040,5,1\n")
+    write_text(f"{src}/companies.csv", "ticker,name\nQ,Quux\n")
     with pytest.raises(contracts.ContractViolation, match="scope_domain=1, year_range=1"):
         etl.run_etl(spark, src, cat, f"{scratch}/out2")
     assert not os.path.exists(f"{scratch}/out2")
+    assert sorted(map(tuple, read_table(spark, cat, "scope_emissions").collect())) == before
+    assert {r["ticker"] for r in read_table(spark, cat, "company").collect()} == {"A", "B"}
 
 
 def test_publish_quarantines_with_first_reason(spark, scratch):
