@@ -50,8 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        for name in sorted(available()):
-            print(name)
+        for name, fn in sorted(available().items()):
+            summary = " ".join((fn.__doc__ or "").split())
+            print(f"{name:32s} {summary}")
         return 0
     spark = build_session(args.master)
     if args.command == "run":
