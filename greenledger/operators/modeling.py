@@ -1,16 +1,19 @@
 """Residual-risk model: predicts the risk score left after controls from the
 ratings, the supply-chain stage and the canonical risk type.
 
-Training runs on Spark ML: the stage and risk-type labels are one-hot encoded
-and a linear regression is fitted with the distributed normal-equation solver,
-which aggregates a small feature-by-feature matrix across tasks.  Rows whose
-residual score is stored are the training set; every row gets a prediction.
+Training runs on Spark ML.  Stage and risk type enter as indicator columns
+over the declared vocabularies (one category of each left out as the
+baseline), so no pass over the data is needed to discover categories; a
+linear regression is then fitted with the distributed normal-equation
+solver, which aggregates a small feature-by-feature matrix across tasks.
+Rows whose residual score is stored are the training set; every rated row
+gets a prediction.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +21,18 @@ from pyspark.sql import functions as F
 from greenledger import model
 from greenledger.functions import expressions as X
 
+STAGES = [name for name, _ in model.STAGE_COLUMNS]
+TYPES = list(model.RISK_TYPES)
+
 
 def residual_features(risks: DataFrame) -> DataFrame:
-    """Model inputs: ratings, their product, stage and canonical risk type ('unknown' when unmapped)."""
+    """Model inputs: ratings, their product, and indicators of stage and canonical risk type
+    (unknown stages and types fall into the baseline)."""
+    label = X.vocabulary_label(F.col("risk_type"), model.RISK_TYPES)
+    stage_flags = [
+        F.coalesce((F.col("stage") == s).cast("double"), F.lit(0.0)).alias(f"_stage_{i}") for i, s in enumerate(STAGES[1:])
+    ]
+    type_flags = [F.coalesce((label == t).cast("double"), F.lit(0.0)).alias(f"_type_{i}") for i, t in enumerate(TYPES[1:])]
     return risks.select(
         "risk_id",
         "ticker",
@@ -30,23 +42,27 @@ def residual_features(risks: DataFrame) -> DataFrame:
         F.col("likelihood").cast("double").alias("likelihood_f"),
         F.col("impact").cast("double").alias("impact_f"),
         X.inherent_score().cast("double").alias("inherent_f"),
-        F.coalesce(F.col("stage"), F.lit("unknown")).alias("stage_key"),
-        F.coalesce(X.vocabulary_label(F.col("risk_type"), model.RISK_TYPES), F.lit("unknown")).alias("type_key"),
+        *stage_flags,
+        *type_flags,
         F.col("residual_score").cast("double").alias("residual_f"),
     ).where(F.col("likelihood_f").isNotNull() & F.col("impact_f").isNotNull())
 
 
+def feature_columns() -> list[str]:
+    return (
+        ["likelihood_f", "impact_f", "inherent_f"]
+        + [f"_stage_{i}" for i in range(len(STAGES) - 1)]
+        + [f"_type_{i}" for i in range(len(TYPES) - 1)]
+    )
+
+
 def residual_pipeline(reg_param: float = 0.0) -> Pipeline:
-    stages = [
-        StringIndexer(inputCol="stage_key", outputCol="stage_idx", handleInvalid="keep"),
-        StringIndexer(inputCol="type_key", outputCol="type_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["stage_idx", "type_idx"], outputCols=["stage_vec", "type_vec"], handleInvalid="keep"),
-        VectorAssembler(
-            inputCols=["likelihood_f", "impact_f", "inherent_f", "stage_vec", "type_vec"], outputCol="features"
-        ),
-        LinearRegression(featuresCol="features", labelCol="residual_f", solver="normal", regParam=reg_param),
-    ]
-    return Pipeline(stages=stages)
+    return Pipeline(
+        stages=[
+            VectorAssembler(inputCols=feature_columns(), outputCol="features", handleInvalid="keep"),
+            LinearRegression(featuresCol="features", labelCol="residual_f", solver="normal", regParam=reg_param),
+        ]
+    )
 
 
 def fit_residual_model(risks: DataFrame, reg_param: float = 0.0) -> PipelineModel:
