@@ -18,6 +18,19 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Emission columns that some sources lack: tables loaded from the declared
+# layout have no unit (null means million metric tons) and no disclosure time.
+OPTIONAL_EMISSION_COLUMNS = {"unit": "string", "disclosed_at": "timestamp"}
+
+
+def with_optional_columns(df, optional: dict[str, str] = OPTIONAL_EMISSION_COLUMNS):
+    """``df`` with each absent optional column added as nulls of its type."""
+    missing = [(name, dtype) for name, dtype in optional.items() if name not in df.columns]
+    if not missing:
+        return df
+    return df.withColumns({name: F.lit(None).cast(dtype) for name, dtype in missing})
+
+
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space (not only blanks)."""
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")

@@ -45,7 +45,7 @@ def reporting_companies(emissions: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def co2e_quantiles(emissions: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
     """Approximate median and 99th percentile of normalized amounts per scope (1-3, known unit)."""
-    norm = emissions.select(
+    norm = X.with_optional_columns(emissions).select(
         "scope", (F.col("co2e_mt_million") * X.unit_factor("unit")).alias("norm")
     ).where(F.col("scope").isin(*model.VALID_SCOPES) & F.col("norm").isNotNull())
     q = F.percentile_approx("norm", [0.5, 0.99], accuracy)

@@ -147,6 +147,7 @@ def classify_emissions(rows: DataFrame, company: DataFrame) -> DataFrame:
     The ticker check is a left join against the distinct company tickers,
     which adaptive execution broadcasts when the company table is small.
     """
+    rows = X.with_optional_columns(rows)
     known = company.select(F.col("ticker").alias("_known_ticker")).where(F.col("_known_ticker").isNotNull()).distinct()
     joined = rows.join(known, rows["ticker"] == known["_known_ticker"], "left")
     factor = X.unit_factor("unit")

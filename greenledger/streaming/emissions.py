@@ -109,7 +109,7 @@ def start_contract_violations(
 
     One global aggregate in state; each micro-batch commits the complete counts.
     """
-    rows = read_stream(spark, folder, schema, files_per_batch)
+    rows = X.with_optional_columns(read_stream(spark, folder, schema, files_per_batch))
     counts = rows.agg(
         F.count_if(contracts.scope_violation()).alias("scope_domain"),
         F.count_if(contracts.year_violation()).alias("year_range"),

@@ -305,3 +305,19 @@ def test_strict_read_fails_on_a_ragged_line(spark, scratch):
         csv_io.read_by_header(spark, long_line, model.source_schema("scope_emissions"), strict=True).count()
     with pytest.raises(Exception, match="wrong number of fields"):
         csv_io.read_by_header(spark, path, model.source_schema("scope_emissions"), strict=True).count()
+
+
+def test_jobs_run_on_a_catalog_loaded_from_csv(spark, scratch):
+    src = f"{scratch}/src"
+    write_text(f"{src}/companies.csv", "ticker,name\nA,Alpha\n")
+    write_text(f"{src}/emissions_5yr.csv",
+               "ticker,reporting_year,scope,co2e_mt_million,source_disclosure\nA,2020,1,1,x\nA,2020,3,3,x\nA,2020,3,4,x\n")
+    cat = f"{scratch}/cat"
+    etl.run_etl(spark, src, cat, f"{scratch}/out")
+    norm = jobs.normalize_units(spark, cat).collect()
+    assert all(r["unit_valid"] for r in norm) and sum(r["co2e_mt_norm"] for r in norm) == 8.0
+    report = {(r["table_name"], r["rule"]): r["violations"] for r in jobs.data_quality_report(spark, cat).collect()}
+    assert report[("scope_emissions", "unknown_unit")] == 0
+    assert report[("scope_emissions", "duplicate_key")] == 1
+    merged = E.latest_disclosures(read_table(spark, cat, "scope_emissions")).collect()
+    assert [r["co2e_mt_million"] for r in merged if r["scope"] == 3] == [4.0]
