@@ -176,6 +176,40 @@ def classify_emissions(rows: DataFrame, company: DataFrame) -> DataFrame:
     )
 
 
+VALIDATED_EMISSIONS_PUBLISH_SQL = """
+WITH r AS (
+  SELECT e.*,
+         CASE WHEN e.unit IS NULL THEN 1.0 WHEN trim(e.unit) = 'Mt' THEN 1.0 WHEN trim(e.unit) = 'kt' THEN 0.001
+              WHEN trim(e.unit) = 't' THEN 0.000001 END AS factor,
+         CASE WHEN e.ticker IS NULL OR e.reporting_year IS NULL OR e.scope IS NULL OR e.co2e_mt_million IS NULL
+                THEN 'null_field'
+              WHEN e.scope NOT IN (1, 2, 3) THEN 'scope_domain'
+              WHEN e.reporting_year < 2015 OR e.reporting_year > 2030 THEN 'year_range'
+              WHEN NOT (e.unit IS NULL OR trim(e.unit) IN ('Mt', 'kt', 't')) THEN 'unknown_unit'
+              WHEN e.co2e_mt_million < 0 THEN 'negative_amount'
+              WHEN e.ticker NOT IN (SELECT ticker FROM company WHERE ticker IS NOT NULL) THEN 'unknown_ticker'
+         END AS reason
+  FROM scope_emissions e
+)
+SELECT ticker, reporting_year, scope, co2e_mt_million, source_disclosure, third_party_verified, unit, disclosed_at,
+       CASE WHEN reason IS NULL THEN 'published' ELSE 'quarantined' END AS status, reason,
+       CASE WHEN reason IS NULL THEN co2e_mt_million * factor END AS co2e_mt_norm
+FROM r
+"""
+
+PARTITIONED_STORE_ROWS_SQL = "SELECT reporting_year, COUNT(*) AS rows FROM scope_emissions GROUP BY reporting_year"
+
+NAMED_VIEW_ROWS_SQL = """
+SELECT 'v_scope3_share' AS view_name, COUNT(*) AS rows
+FROM (SELECT 1 FROM scope_emissions GROUP BY ticker, reporting_year)
+UNION ALL
+SELECT 'v_latest_composite', COUNT(*) FROM company c JOIN pillar_score ps ON c.ticker = ps.ticker
+WHERE ps.reporting_year = (SELECT MAX(reporting_year) FROM pillar_score)
+UNION ALL
+SELECT 'v_top_hotspots', COUNT(*) FROM risk_matrix WHERE likelihood * impact >= 18
+"""
+
+
 def publish_validated_emissions(rows: DataFrame, company: DataFrame, root: str) -> str:
     """Classify ``rows`` and commit them in one write, partitioned by status:
     ``status=published`` is the published table, ``status=quarantined`` the

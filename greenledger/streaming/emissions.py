@@ -127,6 +127,16 @@ def start_contract_violations(
     return start_writer(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
 
 
+CONTRACT_VIOLATION_COUNTS_SQL = """
+SELECT 'scope_domain' AS rule, COUNT(*) FILTER (WHERE scope IS NOT NULL AND scope NOT IN (1, 2, 3)) AS violations
+FROM scope_emissions
+UNION ALL SELECT 'year_range', COUNT(*) FILTER (WHERE reporting_year < 2015 OR reporting_year > 2030) FROM scope_emissions
+UNION ALL SELECT 'unknown_unit', COUNT(*) FILTER (WHERE unit IS NOT NULL AND trim(unit) NOT IN ('Mt', 'kt', 't'))
+FROM scope_emissions
+UNION ALL SELECT 'null_amount', COUNT(*) FILTER (WHERE co2e_mt_million IS NULL) FROM scope_emissions
+"""
+
+
 def stream_contract_violations(
     spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:

@@ -28,6 +28,13 @@ def alerts(risks: DataFrame, elevated: int = model.ELEVATED_THRESHOLD) -> DataFr
     )
 
 
+HOTSPOT_ALERTS_SQL = """
+SELECT risk_id, ticker, reporting_year, stage, risk_type, likelihood * impact AS inherent_score,
+       CASE WHEN likelihood * impact >= 18 THEN 'critical' ELSE 'elevated' END AS risk_level
+FROM risk_matrix WHERE likelihood * impact >= 15
+"""
+
+
 def start_hotspot_alerts(
     spark: SparkSession, folder: str, schema: T.StructType, sink: str, checkpoint: str,
     files_per_batch: int = 1, trigger: dict | None = None,
