@@ -287,3 +287,19 @@ def test_verified_share_uses_normalized_amounts(spark):
     rows = {r["ticker"]: r for r in E.verified_emissions_share(df).collect()}
     assert rows["A"]["total"] == pytest.approx(4.0) and rows["A"]["verified_pct"] == pytest.approx(25.0)
     assert rows["B"]["verified_pct"] is None
+
+
+def test_totals_and_amount_text(spark):
+    from pyspark.sql import functions as F
+
+    from greenledger.functions import expressions as X
+
+    df = spark.createDataFrame([(1.0, None, 8.0), (None, None, None), (1234567.891, 0.0, 0.0)], "a double, b double, c double")
+    rows = df.select(
+        X.total_strict("a", "b", "c").alias("strict"),
+        X.total_skip_nulls("a", "b", "c").alias("skip"),
+        X.format_amount(F.col("a")).alias("text"),
+    ).collect()
+    assert [r["strict"] for r in rows] == [None, None, 1234567.891]
+    assert [r["skip"] for r in rows] == [9.0, 0.0, 1234567.891]
+    assert rows[2]["text"] == "1,234,567.89" and rows[1]["text"] is None
