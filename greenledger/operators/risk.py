@@ -329,6 +329,17 @@ def risk_opportunity_register(opportunities: DataFrame, risks: DataFrame) -> Dat
     )
 
 
+REGISTER_RECORD_SCHEMA = "risk string, tcfd_class string, opportunity string, quantified_value string, action string"
+
+
+def register_from_records(spark, records) -> DataFrame:
+    """A risk-to-opportunity register written by hand: each record gives the risk, its
+    climate-disclosure class (Transition, Physical or Regulatory), the paired
+    opportunity, its quantified value as text and the next action.  Values are
+    kept as given; nothing is computed."""
+    return spark.createDataFrame([tuple(r) for r in records], REGISTER_RECORD_SCHEMA)
+
+
 RISK_OPPORTUNITY_REGISTER_SQL = """
 SELECT o.opp_id, o.ticker, o.risk_id, r.stage, r.risk_type, r.narrative AS risk, o.opp_name AS opportunity,
        o.framework_alignment, o.quantified_value_usd_m, o.quantified_pct_reduction, o.recommended_action AS action

@@ -236,3 +236,11 @@ def test_supplier_remediation(spark):
     rows = {r["ticker"]: r for r in scores.supplier_remediation(audits).collect()}
     assert (rows["A"]["flagged"], rows["A"]["remediated"], rows["A"]["remediation_pct"]) == (10, 5, 50.0)
     assert rows["B"]["remediation_pct"] is None
+
+
+def test_register_from_records_keeps_values(spark):
+    # Register entries made up for the test.
+    records = [("Supplier emissions", "Transition", "Supplier engagement", "-10% by 2030", "Send requests"),
+               ("Flooded depot", "Physical", "Second route", None, "Map sites")]
+    out = risk.register_from_records(spark, records).collect()
+    assert [tuple(r) for r in out] == records
