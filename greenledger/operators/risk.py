@@ -32,10 +32,12 @@ def hotspots(risks: DataFrame, threshold: int = model.HOTSPOT_THRESHOLD) -> Data
 
 def top_hotspots(risks: DataFrame, threshold: int = model.HOTSPOT_THRESHOLD) -> DataFrame:
     """Company hotspots over all years, highest first; ties by ticker, stage, risk type."""
+    # risk_id, unique per row, ends the order so that range partitioning can
+    # split any run of equal keys (such as many copies of one cell).
     return (
         hotspots(risks, threshold)
+        .orderBy(F.desc("inherent_score"), "ticker", "stage", "risk_type", "risk_id")
         .select("ticker", "stage", "risk_type", "inherent_score", "narrative")
-        .orderBy(F.desc("inherent_score"), "ticker", "stage", "risk_type")
     )
 
 
@@ -52,7 +54,7 @@ def hotspot_cells(risks: DataFrame, threshold: int = model.HOTSPOT_THRESHOLD) ->
     return (
         hotspots(risks, threshold)
         .select("risk_id", *KEY, "stage", "risk_type", "likelihood", "impact", "inherent_score")
-        .orderBy(F.desc("inherent_score"), "ticker", "reporting_year", "stage", "risk_type")
+        .orderBy(F.desc("inherent_score"), "ticker", "reporting_year", "stage", "risk_type", "risk_id")
     )
 
 
