@@ -107,6 +107,11 @@ def emissions_trend_projection(spark: SparkSession, source_dir: str) -> DataFram
     return emissions.emissions_trend_projection(_t(spark, source_dir).scope_emissions)
 
 
+def scope3_target_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per company, projected 2030 Scope 3 emissions against a 14% cut from its first reported year."""
+    return emissions.scope3_target_gap(_t(spark, source_dir).scope_emissions)
+
+
 def emissions_exact_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """One copy of each exactly repeated row (nulls in the same place are equal)."""
     return emissions.emissions_exact_dedup(_t(spark, source_dir).scope_emissions)

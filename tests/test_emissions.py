@@ -303,3 +303,12 @@ def test_totals_and_amount_text(spark):
     assert [r["strict"] for r in rows] == [None, None, 1234567.891]
     assert [r["skip"] for r in rows] == [9.0, 0.0, 1234567.891]
     assert rows[2]["text"] == "1,234,567.89" and rows[1]["text"] is None
+
+
+def test_scope3_target_gap(spark):
+    df = em(spark, [("A", 2016 + i, 3, 100.0 - 10 * i) for i in range(4)] + [("B", 2020, 3, 1.0), ("B", 2021, 3, 2.0)])
+    rows = E.scope3_target_gap(df).collect()
+    assert [r["ticker"] for r in rows] == ["A"]
+    r = rows[0]
+    assert r["base_year"] == 2016 and r["base_co2e"] == 100.0 and r["target_2030"] == pytest.approx(86.0)
+    assert r["projected_2030"] == pytest.approx(100.0 - 10 * 14) and r["on_track"] is True

@@ -20,7 +20,7 @@ BATCH_JOBS = [
     "hotspot_opportunity_coverage", "opportunity_value_summary", "check_not_null", "check_primary_key",
     "check_foreign_keys", "check_scope_domain", "check_year_range", "contract_report", "check_vocabularies",
     "check_score_ranges", "data_quality_report", "approx_scope3_share_quantiles", "approx_reporting_companies",
-    "approx_co2e_quantiles", "cluster_risk_heatmap", "verified_emissions_share", "supplier_remediation",
+    "approx_co2e_quantiles", "cluster_risk_heatmap", "verified_emissions_share", "supplier_remediation", "scope3_target_gap",
 ]
 
 
