@@ -248,6 +248,9 @@ def test_streams_equal_batch_and_survive_restart(spark, sf_small, scratch):
 
     counts = {r["rule"]: r["violations"] for r in SE.stream_contract_violations(
         spark, incoming, em.schema, f"{scratch}/viol", f"{scratch}/ckpt3").collect()}
+    restarted = {r["rule"]: r["violations"] for r in SE.stream_contract_violations(
+        spark, incoming, em.schema, f"{scratch}/viol", f"{scratch}/ckpt3").collect()}
+    assert restarted == counts
     batch = {r["rule"]: r["violations"] for r in contracts.emission_contracts(em).collect()}
     assert counts["scope_domain"] == batch["scope_domain"] and counts["year_range"] == batch["year_range"]
     assert counts["null_amount"] == em.where("co2e_mt_million is null").count()
