@@ -312,8 +312,15 @@ WHERE r.likelihood * r.impact >= 18
 
 def risk_opportunity_register(opportunities: DataFrame, risks: DataFrame) -> DataFrame:
     """Every registered opportunity with the risk it answers, its value and its action.
-    Values are copied as stored."""
-    risk_side = risks.select(
+    Values are copied as stored.
+
+    The risk table is first cut down to the risks some opportunity names (a
+    semi-join against the opportunities' distinct risk ids, which adaptive
+    execution broadcasts when they are few), so the large risk table and its
+    long narratives are not shuffled for the join.
+    """
+    wanted = opportunities.where(F.col("risk_id").isNotNull()).select("risk_id").distinct()
+    risk_side = risks.join(wanted, "risk_id", "left_semi").select(
         F.col("risk_id").alias("_rid"), "stage", "risk_type", F.col("narrative").alias("risk")
     )
     return opportunities.join(risk_side, opportunities["risk_id"] == risk_side["_rid"], "left").select(
