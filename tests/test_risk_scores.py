@@ -244,3 +244,17 @@ def test_register_from_records_keeps_values(spark):
                ("Flooded depot", "Physical", "Second route", None, "Map sites")]
     out = risk.register_from_records(spark, records).collect()
     assert [tuple(r) for r in out] == records
+
+
+def test_operator_parameters(spark):
+    rows = []
+    for i, (stage, lik, imp, residual) in enumerate([("S1", 5, 5, 10), ("S1", 4, 5, 2), ("S2", 1, 1, 8), ("S2", None, 2, None)]):
+        rows.append((i + 1, "A", 2023, stage, "Carbon", lik, imp, None, residual, None))
+    df = spark.createDataFrame(rows, model.RISK_MATRIX)
+    residual = {r["stage"]: (r["score"], r["share_pct"]) for r in risk.risk_concentration(df, measure="residual_score").collect()}
+    assert residual["S1"] == (12, pytest.approx(60.0)) and residual["S2"] == (8, pytest.approx(40.0))
+    top = risk.top_n_hotspots(df, n=2, by=()).collect()
+    assert [(r["risk_id"], r["rank"]) for r in top] == [(1, 1), (2, 2)]
+    tickers = spark.createDataFrame([("A",), (None,)], "ticker string")
+    sliced = risk.dashboard_slice(df, tickers, levels=["critical"]).collect()
+    assert sorted(r["risk_id"] for r in sliced) == [1, 2]
