@@ -21,6 +21,7 @@ from greenledger.sources import storage
 
 
 def available() -> dict[str, object]:
+    """Jobs that take (spark, source_dir), by name."""
     out = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
@@ -32,6 +33,7 @@ def available() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="greenledger", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the analyses")

@@ -15,6 +15,7 @@ from greenledger import model
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -124,6 +125,7 @@ def unit_factor(unit: str | Column = "unit", factors: Mapping[str, float] | None
 
 
 def unit_known(unit: str | Column = "unit", factors: Mapping[str, float] | None = None) -> Column:
+    """True when the unit converts to million metric tons."""
     return unit_factor(unit, factors).isNotNull()
 
 

@@ -49,6 +49,7 @@ def residual_features(risks: DataFrame) -> DataFrame:
 
 
 def feature_columns() -> list[str]:
+    """Names of the model's input columns, in vector order."""
     return (
         ["likelihood_f", "impact_f", "inherent_f"]
         + [f"_stage_{i}" for i in range(len(STAGES) - 1)]
@@ -57,6 +58,7 @@ def feature_columns() -> list[str]:
 
 
 def residual_pipeline(reg_param: float = 0.0) -> Pipeline:
+    """Feature assembly and the linear regression, unfitted."""
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=feature_columns(), outputCol="features", handleInvalid="keep"),

@@ -62,6 +62,7 @@ def read_master_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def master_schema(spark: SparkSession):
+    """Column names and types of the master table."""
     empty = {name: spark.createDataFrame([], schema) for name, schema in model.TABLE_SCHEMAS.items()}
     return master.esg_master(
         empty["company"], empty["scope_emissions"], empty["pillar_score"], empty["supplier_audit"]

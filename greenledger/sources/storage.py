@@ -32,6 +32,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
 
@@ -46,6 +47,7 @@ def fingerprint(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing folder."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
@@ -59,6 +61,7 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 
 def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path`` (replacing one that exists)."""
     fs, p = _fs_path(spark, path)
     fs.create(p, True).close()
 
@@ -82,6 +85,7 @@ def versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
 
 
 def version_path(root: str, number: int) -> str:
+    """Folder of version ``number`` under ``root``."""
     return f"{root.rstrip('/')}/v={number:06d}"
 
 
@@ -92,6 +96,7 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def is_versioned(spark: SparkSession, root: str) -> bool:
+    """True when ``root`` holds version folders."""
     return any(_VERSION.match(n) for n in children(spark, root))
 
 
@@ -138,6 +143,7 @@ NULL_PARTITION = "__null__"
 
 
 def partition_folder(root: str, column: str, value: object) -> str:
+    """Folder of one partition value (null has its own name)."""
     return f"{root.rstrip('/')}/{column}={NULL_PARTITION if value is None else value}"
 
 

@@ -67,6 +67,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` stored under ``root``."""
     return read_parquet(spark, locate(spark, root, name))
 
 

@@ -60,6 +60,7 @@ def replace_rows(spark: SparkSession, root: str, updates: DataFrame, key: list[s
 
 
 def current(spark: SparkSession, root: str, partition: str = "reporting_year") -> DataFrame:
+    """The current result table: the newest committed version of each year."""
     df = storage.read_partitions(spark, root, partition)
     if df is None:
         raise FileNotFoundError(f"no committed version under {root}")
