@@ -94,7 +94,7 @@ class Tables(Mapping[str, DataFrame]):
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in Tables.NAMES:
+        if name.startswith("_") or name not in Tables.NAMES:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
