@@ -6,7 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenledger.llm import line_dedup, near_dedup, packing, substring_dedup, token_store
+from greenledger.llm import (
+    decontamination,
+    line_dedup,
+    near_dedup,
+    neighbours,
+    packing,
+    personal_data,
+    substring_dedup,
+    token_counts,
+    token_store,
+    toxicity,
+)
 from greenledger.llm.columns import read_table
 from greenledger.llm.tokens import tokenizer_file
 from greenledger.session import work_dir
@@ -43,3 +54,37 @@ def repeated_strings_removed(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each document loses when every 400-byte string that also starts elsewhere is removed."""
     cut = substring_dedup.remove_repeats(read_table(spark, source_dir, "documents"), length=400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose vec_id is divisible by 20."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    return neighbours.nearest(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, also with other numbers, names or units."""
+    return decontamination.contaminated(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words and word pieces of every document."""
+    return token_counts.count_tokens(read_table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where."""
+    found = personal_data.find_personal_data(read_table(spark, source_dir, "documents"))
+    counts = [
+        (F.size("base") - F.size(F.array_remove("base.kind", i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)
+    ]
+    base = F.sha2(personal_data.span_text("base").cast("binary"), 256)
+    return found.select("doc_id", *counts, base.alias("base_sha256"), personal_data.span_text("spans").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document.  A fifth of the documents, by checksum of their id, never lends labels."""
+    docs = read_table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = toxicity.score_documents(docs, read_table(spark, source_dir, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
