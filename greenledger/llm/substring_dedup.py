@@ -26,8 +26,9 @@ from greenledger.llm.shipping import map_batches, map_groups
 from greenledger.llm.suffixes import common_prefixes, suffix_array
 
 GRAM = 32
-SHARD_BYTES = 2 << 20
-SPLIT_RUNS = 2000
+SHARD_BYTES = 1 << 19
+SPLIT_RUNS = 500
+BUCKET_STRINGS = 1 << 18
 
 _RUNS = "_id long, _row long, start long, n long, anchor long, digest long, again boolean"
 _FOUND = "anchor long, digest long, first long, last long, bucket int, prints binary, places binary"
@@ -144,8 +145,8 @@ def _search_shard(shard: pa.Table, length: int, buckets: int) -> pa.Table:
     where = np.stack([anchor[own], digest[own], starts - begin[own], repeated[split]], 1)
     _, one = np.unique(prints, return_index=True)
     prints, where = prints[one], where[one]
-    cut = np.searchsorted(prints, (np.arange(1, buckets) * ((1 << 64) // buckets)).astype(np.uint64))
-    some = [(k, p.tobytes(), w.tobytes()) for k, (p, w) in enumerate(zip(np.split(prints, cut), np.split(where, cut), strict=True))]
+    cut = np.searchsorted(prints, np.array([k * (1 << 64) // buckets for k in range(1, buckets)], np.uint64))
+    some = [(k, p.tobytes(), w.tobytes()) for k, (p, w) in enumerate(zip(np.split(prints, cut), np.split(where, cut), strict=True)) if len(p)]
     none = pa.nulls(len(some), pa.int64())
     shared = pa.table([none] * 4 + [pa.array([s[0] for s in some], pa.int32())] + [pa.array([s[k] for s in some], pa.binary()) for k in (1, 2)], out.schema.names)
     return pa.concat_tables([out, shared])
@@ -172,12 +173,12 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     runs = columns.stage(runs.drop("again").join(shared, "anchor"), "shared_runs")
     kinds = runs.groupBy("anchor", "digest").agg(F.count("*").alias("places"), F.min(F.xxhash64("_id", "_row", "start")).alias("pick"))
     picked = runs.join(kinds, ["anchor", "digest"]).where(F.xxhash64("_id", "_row", "start") == F.col("pick"))
-    size = picked.agg(F.sum(F.col("n") + length)).first()[0] or 0
-    shards = int(size / SHARD_BYTES) + 1
     split = F.col("runs") > SPLIT_RUNS
+    size, crossing = picked.agg(F.sum(F.col("n") + length), F.sum(F.when(split, F.col("n")))).first()
+    shards, buckets = int((size or 0) / SHARD_BYTES) + 1, int((crossing or 0) / BUCKET_STRINGS) + 1
     picked = picked.withColumns({"split": split, "shard": F.pmod(F.xxhash64("anchor", F.when(split, F.col("digest"))), F.lit(shards))})
     segments = _segments(docs, picked, length).groupBy("shard")
-    found = columns.stage(map_groups(segments, lambda t: _search_shard(t, length, shards), _FOUND), "repeated_strings")
+    found = columns.stage(map_groups(segments, lambda t: _search_shard(t, length, buckets), _FOUND), "repeated_strings")
     across = map_groups(found.where("bucket >= 0").groupBy("bucket"), _across_shards, "anchor long, digest long, first long, last long")
     ranges = found.where("bucket < 0").select("anchor", "digest", "first", "last").union(across)
     ranges = ranges.groupBy("anchor", "digest").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
