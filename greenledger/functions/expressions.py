@@ -34,7 +34,7 @@ def with_optional_columns(df, optional: dict[str, str] = OPTIONAL_EMISSION_COLUM
 
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.btrim(col(c), F.lit(" \t\n\x0b\f\r"))
 
 
 def safe_pct(part: str | Column, whole: str | Column) -> Column:
@@ -153,9 +153,9 @@ def format_amount(c: str | Column, decimals: int = 2) -> Column:
 
 
 def cluster_mean_text(year: str | Column, mean_pct: str | Column) -> Column:
-    """Report text of the cluster mean Scope 3 share: 'Cluster avg Scope 3 share (year 2023): 91.5%'.
+    """Report text of the cluster mean Scope 3 share: 'Mean supply-chain share in 2023: 91.5%'.
     Null when the mean is null."""
     return F.when(
         col(mean_pct).isNotNull(),
-        F.format_string("Cluster avg Scope 3 share (year %d): %.1f%%", col(year), col(mean_pct)),
+        F.format_string("Mean supply-chain share in %d: %.1f%%", col(year), col(mean_pct)),
     )

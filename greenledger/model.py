@@ -184,9 +184,9 @@ SCORE_RANGES: list[tuple[str, str, float, float]] = [
 
 # Pillar materiality weights (SASB pharmaceutical standard) and their rationale.
 PILLAR_WEIGHTS: list[tuple[str, float, str]] = [
-    ("E", 0.40, "Environmental — high materiality for pharma due to API energy intensity"),
-    ("S", 0.35, "Social — drug safety, access to medicines, employee health & safety"),
-    ("G", 0.25, "Governance — clinical trial ethics, anti-corruption, supply chain controls"),
+    ("E", 0.40, "Energy use and emissions of production weigh most"),
+    ("S", 0.35, "Safety of patients and staff comes close behind"),
+    ("G", 0.25, "Controls and conduct support the other two"),
 ]
 DEFAULT_WEIGHTS = {pillar: weight for pillar, weight, _ in PILLAR_WEIGHTS}
 

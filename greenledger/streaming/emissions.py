@@ -2,11 +2,11 @@
 contract-violation counts, and a current table of disclosures that later
 restatements replace.
 
-Each job reads a folder of Parquet files as a stream and keeps its result in a
-versioned table (see :mod:`greenledger.sources.storage`).  Every micro-batch
-either replaces result rows with complete values taken from Spark's state
-store, or applies a merge that gives the same table when repeated; so a batch
-that is replayed after a restart never counts twice.
+Each job reads a folder of Parquet files as a stream and appends what a
+micro-batch changed to a result folder, so a batch costs as much as its own rows.
+Batches hold complete values from Spark's state store, or rows whose merge does
+not depend on order; so a batch that is replayed after a restart never counts
+twice.  The ``current`` functions read the result table.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from greenledger.functions import expressions as X
 from greenledger.operators import contracts
 from greenledger.operators import emissions as E
-from greenledger.sources import storage
 
 KEY = ["ticker", "reporting_year"]
 
@@ -33,50 +32,49 @@ def start_writer(writer: DataStreamWriter, checkpoint: str, trigger: dict | None
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start()
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A folder of Parquet files as a stream, ``files_per_batch`` files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A folder of Parquet files as a stream; ``files_per_batch`` limits a micro-batch, else it takes all
+    that have arrived."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
-def _null_safe_key_match(left: DataFrame, right: DataFrame, key: list[str]):
-    cond = None
-    for k in key:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def append_batch(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Add a micro-batch's rows under its own number.
+
+    A batch writes its own rows and nothing else.  A replayed batch adds rows it
+    has written before, which readers pick once.
+    """
+    rows.write.mode("append").parquet(f"{root}/batch={batch_id}")
 
 
-def replace_rows(spark: SparkSession, root: str, updates: DataFrame, key: list[str], partition: str) -> None:
-    """Make ``updates`` replace the rows with the same key (nulls equal) and add new keys,
-    committing only the partitions the updates touch.  Repeating it changes nothing."""
+def current(spark: SparkSession, root: str) -> DataFrame:
+    """The current Scope 3 shares: for each company-year the row of its newest batch."""
+    newest = F.max_by(F.struct("scope3", "total", "scope3_pct"), "batch").alias("row")
+    return spark.read.parquet(root).groupBy(*KEY).agg(newest).select(*KEY, "row.*")
 
-    def merge(current: DataFrame | None, part: DataFrame) -> DataFrame:
-        if current is None:
-            return part
-        keys = part.select(*key)
-        return current.join(keys, _null_safe_key_match(current, keys, key), "left_anti").unionByName(part)
 
-    storage.commit_partitions(spark, root, partition, updates, merge)
+def current_disclosures(spark: SparkSession, root: str) -> DataFrame:
+    """The current row of every disclosure line that has arrived."""
+    return E.latest_disclosures(spark.read.parquet(root))
 
 
-def current(spark: SparkSession, root: str, partition: str = "reporting_year") -> DataFrame:
-    """The current result table: the newest committed version of each year."""
-    df = storage.read_partitions(spark, root, partition)
-    if df is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return df
+def current_violations(spark: SparkSession, root: str) -> DataFrame:
+    """The contract counts of the newest batch."""
+    return spark.read.parquet(root).groupBy("rule").agg(F.max_by("violations", "batch").alias("violations"))
 
 
 def start_scope3_share(
     spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str,
-    files_per_batch: int = 1, trigger: dict | None = None,
+    files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the per company-year Scope 3 share current as emission files arrive.
 
     Sums live in Spark's state store (one entry per company-year, no
     watermark, so late rows still count).  Each micro-batch emits the groups it
-    changed with their complete sums, and those rows replace the stored ones in
-    the years they belong to.
+    changed with their complete sums; :func:`current` reads the newest row of each.
     """
     rows = read_stream(spark, folder, schema, files_per_batch)
     sums = rows.groupBy(*KEY).agg(
@@ -86,15 +84,13 @@ def start_scope3_share(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         shares = batch.select(*KEY, "scope3", "total", X.safe_pct("scope3", "total").alias("scope3_pct"))
-        shares.persist()
-        replace_rows(batch.sparkSession, result_root, shares, KEY, "reporting_year")
-        shares.unpersist()
+        append_batch(shares, result_root, batch_id)
 
     return start_writer(sums.writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger)
 
 
 def stream_scope3_share(
-    spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Process every available emission file, then return the result table."""
     start_scope3_share(spark, folder, schema, result_root, checkpoint, files_per_batch).awaitTermination()
@@ -103,12 +99,12 @@ def stream_scope3_share(
 
 def start_contract_violations(
     spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str,
-    files_per_batch: int = 1, trigger: dict | None = None,
+    files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Running counts of emission contract violations over all rows that have arrived:
     scope_domain, year_range, unknown_unit and null_amount.
 
-    One global aggregate in state; each micro-batch commits the complete counts.
+    One global aggregate in state; each micro-batch writes the complete counts.
     """
     rows = X.with_optional_columns(read_stream(spark, folder, schema, files_per_batch))
     counts = rows.agg(
@@ -123,7 +119,7 @@ def start_contract_violations(
         long_form = batch.select(*[F.col(r).cast("long").alias(r) for r in rules]).unpivot(
             [], rules, "rule", "violations"
         )
-        storage.commit_version(batch.sparkSession, result_root, long_form)
+        append_batch(long_form, result_root, batch_id)
 
     return start_writer(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
 
@@ -139,39 +135,36 @@ UNION ALL SELECT 'null_amount', COUNT(*) FILTER (WHERE co2e_mt_million IS NULL)
 
 
 def stream_contract_violations(
-    spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Process every available emission file, then return the counts."""
     start_contract_violations(spark, folder, schema, result_root, checkpoint, files_per_batch).awaitTermination()
-    return spark.read.parquet(storage.current_version(spark, result_root))
+    return current_violations(spark, result_root)
 
 
 def start_emissions_upsert(
     spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str,
-    files_per_batch: int = 1, trigger: dict | None = None,
+    files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Merge a stream of disclosures into the current table: per disclosure line the
+    """Collect a stream of disclosures for :func:`current_disclosures`: per disclosure line the
     latest ``disclosed_at`` wins (null earliest), ties to the larger amount, then
     the larger unit text.
 
-    The merge keeps the greatest row per line under a fixed ordering, so an
-    older disclosure that arrives late never replaces a newer one, and
-    repeating a batch changes nothing.  Only the years a batch touches are
-    read and rewritten.
+    A batch is reduced to one row per line and written once.  Readers keep the
+    greatest row per line under a fixed ordering, so an older disclosure that
+    arrives late never replaces a newer one, and repeating a batch changes nothing.
     """
     rows = read_stream(spark, folder, schema, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        storage.commit_partitions(batch.sparkSession, result_root, "reporting_year", batch, E.merge_restatements)
-        batch.unpersist()
+        append_batch(E.latest_disclosures(batch), result_root, batch_id)
 
     return start_writer(rows.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
 def stream_emissions_upsert(
-    spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema: T.StructType, result_root: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Process every available disclosure file, then return the current table."""
     start_emissions_upsert(spark, folder, schema, result_root, checkpoint, files_per_batch).awaitTermination()
-    return current(spark, result_root)
+    return current_disclosures(spark, result_root)

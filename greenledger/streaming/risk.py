@@ -37,7 +37,7 @@ FROM risk_matrix WHERE likelihood * impact >= 15
 
 def start_hotspot_alerts(
     spark: SparkSession, folder: str, schema: T.StructType, sink: str, checkpoint: str,
-    files_per_batch: int = 1, trigger: dict | None = None,
+    files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append an alert for each arriving elevated or critical risk cell to ``sink``."""
     writer = (
@@ -50,7 +50,7 @@ def start_hotspot_alerts(
 
 
 def stream_hotspot_alerts(
-    spark: SparkSession, folder: str, schema: T.StructType, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema: T.StructType, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Process every available risk file, then return the alerts committed so far."""
     start_hotspot_alerts(spark, folder, schema, sink, checkpoint, files_per_batch).awaitTermination()

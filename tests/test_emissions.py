@@ -276,7 +276,7 @@ def test_master_edge_cases(spark):
 def test_cluster_mean_line(spark):
     df = em(spark, [("A", 2023, 1, 1.0), ("A", 2023, 3, 9.0), ("B", 2023, 1, 1.0), ("B", 2023, 3, 1.0)])
     row = E.cluster_mean_line(df).collect()[0]
-    assert row["line"] == "Cluster avg Scope 3 share (year 2023): 70.0%"
+    assert row["line"] == "Mean supply-chain share in 2023: 70.0%"
 
 
 def test_verified_share_uses_normalized_amounts(spark):
@@ -312,3 +312,26 @@ def test_scope3_target_gap(spark):
     r = rows[0]
     assert r["base_year"] == 2016 and r["base_co2e"] == 100.0 and r["target_2030"] == pytest.approx(86.0)
     assert r["projected_2030"] == pytest.approx(100.0 - 10 * 14) and r["on_track"] is True
+
+
+def test_shares_and_targets_use_current_amounts_in_one_unit(spark):
+    schema = (
+        "ticker string, reporting_year int, scope int, co2e_mt_million double, source_disclosure string, "
+        "third_party_verified int, unit string, disclosed_at timestamp"
+    )
+    day = lambda d: dt.datetime(2024, 1, d)
+    rows = [
+        ("AAAAA", 2020, 3, 100.0, "site", 1, "Mt", day(1)),
+        ("AAAAA", 2020, 3, 80000.0, "site", 1, "\tkt\n", day(2)),  # restates the line above
+        ("AAAAA", 2020, 3, 80000.0, "site", 1, "\tkt\n", day(2)),
+        ("AAAAA", 2020, 3, 20.0, "other", 0, None, day(1)),
+        ("AAAAA", 2020, 3, 5.0, "odd", 1, "lbs", day(1)),
+        ("AAAAA", 2021, 3, 90.0, "site", 0, "Mt", day(3)),
+        ("AAAAA", 2022, 3, 80000000.0, "site", 0, "t", day(3)),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    share = {r["reporting_year"]: r for r in E.verified_emissions_share(df).collect()}
+    assert (share[2020]["total"], share[2020]["verified"], share[2020]["verified_pct"]) == pytest.approx((100.0, 80.0, 80.0))
+    (gap,) = E.scope3_target_gap(df).collect()
+    assert (gap["base_co2e"], gap["projected_2030"], gap["target_2030"]) == pytest.approx((100.0, 0.0, 86.0))
+    assert gap["on_track"]

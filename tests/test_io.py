@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from greenledger import model
 from greenledger.operators import conform, contracts
@@ -324,3 +325,21 @@ def test_jobs_run_on_a_catalog_loaded_from_csv(spark, scratch):
     assert report[("scope_emissions", "duplicate_key")] == 1
     merged = E.latest_disclosures(read_table(spark, cat, "scope_emissions")).collect()
     assert [r["co2e_mt_million"] for r in merged if r["scope"] == 3] == [4.0]
+
+
+def test_folder_with_differently_ordered_headers_fails(spark, scratch):
+    os.makedirs(f"{scratch}/mixed")
+    for name, text in (("a", "x,y\n1,2\n"), ("b", "y,x\n3,4\n")):
+        with open(f"{scratch}/mixed/{name}.csv", "w") as f:
+            f.write(text)
+    schema = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType())])
+    with pytest.raises(Exception, match="(?i)header"):
+        csv_io.read_by_header(spark, f"{scratch}/mixed", schema).collect()
+
+
+def test_quoted_line_breaks_are_read_on_request(spark, scratch):
+    with open(f"{scratch}/lines.csv", "w") as f:
+        f.write('x,note\n1,"two\nlines"\n2,one\n')
+    schema = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("note", T.StringType())])
+    rows = csv_io.read_by_header(spark, f"{scratch}/lines.csv", schema, multi_line=True).collect()
+    assert [(r["x"], r["note"]) for r in rows] == [(1, "two\nlines"), (2, "one")]
