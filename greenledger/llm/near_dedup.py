@@ -129,6 +129,14 @@ def similar(common: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float)
     return 100 * common >= round(100 * threshold) * (a + b - common)
 
 
+def _overlapping(pairs: DataFrame, reps: DataFrame) -> DataFrame:
+    """The pairs (a, b) that share as many retained values as similar documents must."""
+    left = reps.select(F.col("id").alias("a"), F.col("kept").alias("x"), F.col("need").alias("m"))
+    right = reps.select(F.col("id").alias("b"), F.col("kept").alias("y"), F.col("need").alias("n"))
+    enough = F.size(F.array_intersect("x", "y")) >= F.greatest("m", "n")
+    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
 
@@ -153,35 +161,55 @@ def _confirm(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return map_batches(both, run, "a long, b long")
 
 
+def _overlaps(tile: pa.Table, sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For every probe of a tile: its row, the rows of other components, and how many values it shares with each."""
+    labels, probe = tile["label"].to_numpy(), tile["probe"].to_numpy(zero_copy_only=False)
+    home, probes = np.flatnonzero(~probe), np.flatnonzero(probe)
+    if not len(home) or not len(probes):
+        return
+    rows = [sets[k] for k in home]
+    vocabulary, codes = np.unique(np.concatenate(rows), return_inverse=True)
+    begins = np.concatenate([[0], np.cumsum([len(r) for r in rows])[:-1]])
+    for p in probes:
+        at = np.minimum(np.searchsorted(vocabulary, sets[p]), len(vocabulary) - 1)
+        flag = np.zeros(len(vocabulary), np.int32)
+        flag[at[vocabulary[at] == sets[p]]] = 1
+        other = labels[home] != labels[p]
+        yield p, home[other], np.add.reduceat(flag[codes], begins)[other]
+
+
+def _promising(tile: pa.Table) -> pa.Table:
+    """The rows of one tile whose retained values leave a link to another component possible."""
+    need = tile["need"].to_numpy()
+    kept = tile["kept"].combine_chunks()
+    values, offsets = kept.values.to_numpy(), kept.offsets.to_numpy()
+    stay = np.zeros(len(tile), bool)
+    for p, rows, common in _overlaps(tile, [values[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]):
+        hit = rows[common >= np.maximum(need[rows], need[p])]
+        stay[hit] = True
+        stay[p] |= len(hit) > 0
+    return tile.select(["hub", "i", "j", "id", "label", "probe"]).filter(pa.array(stay))
+
+
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Links between the probes and the other rows of one tile that are not connected yet."""
-    ids, labels = tile["id"].to_numpy(), tile["label"].to_numpy()
-    probe = tile["probe"].to_numpy(zero_copy_only=False)
+    ids, a, b = tile["id"].to_numpy(), [], []
     sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile["own"]]
-    home, probes = np.flatnonzero(~probe), np.flatnonzero(probe)
-    a, b = [], []
-    if len(home) and len(probes):
-        rows = [sets[k] for k in home]
-        sizes = np.array([len(r) for r in rows])
-        vocabulary, codes = np.unique(np.concatenate(rows), return_inverse=True)
-        begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        for p in probes:
-            at = np.minimum(np.searchsorted(vocabulary, sets[p]), len(vocabulary) - 1)
-            flag = np.zeros(len(vocabulary), np.int32)
-            flag[at[vocabulary[at] == sets[p]]] = 1
-            common = np.add.reduceat(flag[codes], begins)
-            hit = similar(common, sizes, len(sets[p]), threshold) & (labels[home] != labels[p])
-            a += [ids[p]] * int(hit.sum())
-            b += ids[home[hit]].tolist()
+    sizes = np.array([len(s) for s in sets])
+    for p, rows, common in _overlaps(tile, sets):
+        hit = rows[similar(common, sizes[rows], sizes[p], threshold)]
+        a += [ids[p]] * len(hit)
+        b += ids[hit].tolist()
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _unconnected(lists: DataFrame, labels: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links between documents that share a list but no component yet.
+def _unconnected(lists: DataFrame, labels: DataFrame, reps: DataFrame) -> DataFrame:
+    """Tiles (hub, i, j) of documents that share a list but no component yet.
 
     In each list the most frequent component is the hub; every pair left has at
     least one document outside it.  Documents outside (probes) meet all rows of
-    their hub's lists in tiles of about ``TILE`` by ``TILE``.
+    their hub's lists in tiles of about ``TILE`` by ``TILE``.  Rows without a
+    partner that shares enough retained values leave their tile.
     """
     named = lists.join(labels, "id", "left").select("value", "id", F.coalesce("component", "id").alias("label"))
     counts = named.groupBy("value", "label").agg(F.count("*").alias("n"))
@@ -195,8 +223,8 @@ def _unconnected(lists: DataFrame, labels: DataFrame, sets: DataFrame, threshold
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
     homes = rows.select("hub", "id", "label", F.lit(False).alias("probe"), own("homes").alias("i"), F.explode(spread("tiles")).alias("j"))
     probes = rows.where("label <> hub").select("hub", "id", "label", F.lit(True).alias("probe"), F.explode(spread("homes")).alias("i"), own("tiles").alias("j"))
-    tiles = homes.union(probes).join(sets, "id").groupBy("hub", "i", "j")
-    return map_groups(tiles, lambda tile: _compare_tile(tile, threshold), "a long, b long")
+    tiles = homes.union(probes).join(reps, "id").groupBy("hub", "i", "j")
+    return map_groups(tiles, _promising, "hub long, i long, j long, id long, label long, probe boolean")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -212,14 +240,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     usable = rows.where("doc_id is not null and n_shingles > 0")
     classes = usable.groupBy("high", "low").agg(F.min("doc_id").alias("class_id"))
     reps = usable.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    reps = reps.select(F.col("doc_id").alias("id"), "kept", "need")
+    reps = columns.stage(reps.select(F.col("doc_id").alias("id"), "kept", "need"), "distinct_sketches")
     lists = columns.stage(inverted_lists(reps), "inverted_lists")
     centres = lists.groupBy("value").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    shared = lists.join(centres.select("value", "a"), "value")
-    sets = columns.stage(_full_sets(docs, shared.select("id").distinct(), words), "shingle_sets")
-    stars = shared.where("id <> a").select("a", F.col("id").alias("b")).distinct()
+    stars = lists.join(centres, "value").where("id <> a").select("a", F.col("id").alias("b")).distinct()
+    stars = columns.stage(_overlapping(stars, reps), "candidates")
+    sets = columns.stage(_full_sets(docs, stars.select(F.explode(F.array("a", "b")).alias("id")).distinct(), words), "shingle_sets")
     links = columns.stage(_confirm(stars, sets, threshold), "links")
-    more = columns.stage(_unconnected(lists, components(links), sets, threshold), "links")
+    tiles = columns.stage(_unconnected(lists, components(links), reps), "tiles")
+    sets = _full_sets(docs, tiles.select("id").distinct(), words)
+    compared = tiles.join(sets, "id").groupBy("hub", "i", "j")
+    more = columns.stage(map_groups(compared, lambda tile: _compare_tile(tile, threshold), "a long, b long"), "links")
     found = components(links.union(more))
     by_class = classes.join(found, F.col("id") == F.col("class_id"), "left").select(
         "high", "low", F.coalesce("component", "class_id").alias("component_id")
