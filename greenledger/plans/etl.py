@@ -95,12 +95,13 @@ def run_etl(
        that would become current and raise
        :class:`~greenledger.operators.contracts.ContractViolation` with both
        counts; the catalog then keeps its previous rows and no export is made.
-    4. Make the new versions of all loaded tables visible together.
+    4. Make the new versions of all loaded tables visible, one after the other.
     5. Export the master table as an ordered CSV and store the Scope 3
        leaderboard of the latest year as a report table.
 
-    A stop or failure at any step leaves the catalog as it was or fully
-    loaded, so a rerun gives the same tables and export.  Returns the
+    A failure before step 4 leaves the catalog as it was.  A stop during step 4
+    can leave some tables new and others old until a rerun, which gives the same
+    tables and export as an uninterrupted run.  Returns the
     per-table load report (table_name, status, rows), the export folder and
     its row count, and the leaderboard folder.
     """

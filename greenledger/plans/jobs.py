@@ -69,6 +69,12 @@ def latest_scope_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     return emissions.latest_scope_breakdown(_t(spark, source_dir).scope_emissions)
 
 
+def recent_scope_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current amounts by scope per company in the latest plausible year, beside the cluster's mean Scope 3
+    share."""
+    return emissions.recent_scope_breakdown(_t(spark, source_dir).scope_emissions)
+
+
 def cluster_avg_scope3_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unweighted mean of the per-company Scope 3 shares of the latest year (not the pooled ratio), with
     that year.  Fails where the breakdown fails."""
@@ -302,6 +308,11 @@ def check_vocabularies(spark: SparkSession, source_dir: str) -> DataFrame:
     return contracts.check_vocabularies(_t(spark, source_dir))
 
 
+def unknown_vocabulary_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows of each controlled column hold a value outside its vocabulary."""
+    return contracts.unknown_label_counts(contracts.check_vocabularies(_t(spark, source_dir)))
+
+
 def check_score_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-null scores and ratings outside their inclusive ranges, one row per column."""
     return contracts.check_score_ranges(_t(spark, source_dir))

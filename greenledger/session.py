@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -57,3 +57,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path for ``name`` under the checkpoint folder (not yet created)."""
     return f"{checkpoint_dir(spark).rstrip('/')}/greenledger/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh work folder and read it back, so that every later use sees the same rows."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -76,6 +76,30 @@ def test_breakdown_and_cluster_mean_fail_on_repeated_pair(spark):
         E.cluster_avg_scope3_share(df).collect()
 
 
+def test_recent_breakdown_skips_stray_years_and_restated_lines(spark):
+    old, new = dt.datetime(2023, 1, 1, tzinfo=UTC), dt.datetime(2023, 6, 1, tzinfo=UTC)
+    df = em(spark, [
+        ("A", 2023, 1, 1.0, "s", 1, "Mt", old), ("A", 2023, 3, 7.0, "s", 1, "Mt", old), ("A", 2023, 3, 9000.0, "s", 1, "kt", new),
+        ("B", 2023, 1, 5.0), ("B", 2023, 3, 5.0), ("B", 2023, 4, 90.0), ("B", 2023, 2, 5.0, "s", 1, "lbs"),
+        ("C", 2022, 3, 1.0), ("D", 2040, 3, 1.0),
+    ])
+    rows = E.recent_scope_breakdown(df).collect()
+    found = [(r["ticker"], r["reporting_year"], r["scope1"], r["scope2"], r["scope3"], r["total"], r["scope3_pct"]) for r in rows]
+    assert found == [("A", 2023, 1.0, None, 9.0, 10.0, 90.0), ("B", 2023, 5.0, None, 5.0, 10.0, 50.0)]
+    assert {r["cluster_pct"] for r in rows} == {70.0} and "2023" in rows[0]["cluster_line"] and "70.0" in rows[0]["cluster_line"]
+
+
+def test_ids_are_dense_without_exchange_reuse(spark, scratch):
+    spark.range(150_000).selectExpr("concat('T', id % 50000) AS ticker", "id AS row").write.parquet(f"{scratch}/rows")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ids = E.surrogate_keys(spark.read.parquet(f"{scratch}/rows"))
+        found = ids.selectExpr("count(*)", "count(DISTINCT em_id)", "min(em_id)", "max(em_id)").first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(found) == (150_000, 150_000, 1, 150_000)
+
+
 def test_cluster_mean_is_unweighted(spark):
     df = em(spark, [
         ("A", 2023, 1, 1.0), ("A", 2023, 3, 9.0),      # 90 %

@@ -83,6 +83,16 @@ def test_load_replaces_rows_and_keeps_them_on_failure(spark, scratch):
     assert read_table(spark, root, "scope_emissions").count() == 0
 
 
+def test_loaded_rows_get_ids_unless_the_file_has_them(spark, scratch):
+    columns = "ticker,reporting_year,scope,co2e_mt_million"
+    plain = write_text(f"{scratch}/plain.csv", f"{columns}\nA,2020,1,2.0\nB,2020,1,2.0\n")
+    catalog.load_table(spark, plain, f"{scratch}/catalog", "scope_emissions")
+    assert [r["em_id"] for r in read_table(spark, f"{scratch}/catalog", "scope_emissions").orderBy("ticker").collect()] == [1, 2]
+    own = write_text(f"{scratch}/own.csv", f"em_id,{columns}\n70,A,2020,1,2.0\n")
+    catalog.load_table(spark, own, f"{scratch}/catalog", "scope_emissions")
+    assert [r["em_id"] for r in read_table(spark, f"{scratch}/catalog", "scope_emissions").collect()] == [70]
+
+
 def test_bootstrap_is_idempotent(spark, scratch):
     root = f"{scratch}/cat"
     first = sorted(map(tuple, catalog.bootstrap(spark, root).collect()))
