@@ -15,12 +15,12 @@ from collections.abc import Callable
 
 import numpy as np
 
-CACHE_WORDS = 600_000
+CACHE_WORDS = 1_000_000
 
 _ODD_SPACE = re.compile(r" \s|\x00")
 _BEFORE_WORD = re.compile(r"(?= \S)")
-#: One word of Latin letters with closing punctuation, which no tokenizer file here splits any further.
-_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)\Z")
+#: Words of Latin letters, runs of punctuation and single line breaks, which every tokenizer file here takes one by one.
+_PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[.,;:!?\"#$%&()*+/=@~-]+|\n(?=\S)")
 
 
 def byte_letters() -> dict[int, str]:
@@ -51,6 +51,18 @@ def _bare_pieces(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
+class _Known(dict):
+    """Ids of the pieces seen so far, as bytes; a new piece is encoded when it is first looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self[piece] = self.encode(piece)
+        return found
+
+
 class Encoder:
     """Encodes texts to little-endian ids of type ``dtype``, without special tokens."""
 
@@ -61,39 +73,30 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.width = self.dtype.itemsize
         self.model = self.tokenizer.model
         with open(path, encoding="utf-8") as f:
             self.lower = json.load(f)["model"].get("end_of_word_suffix") is not None
         self.pieces: Callable[[str], list[str]] = _bare_pieces if self.lower else _spaced_pieces
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a run of letters or of punctuation, which the model takes whole."""
-        found = self.known.get(word)
-        if found is None:
-            spelled = word.encode().decode("latin-1").translate(_LETTERS)
-            found = np.array([t.id for t in self.model.tokenize(spelled)], self.dtype).tobytes()
-            self.known[word] = found
-        return found
+        self.known = _Known(self._piece)
 
     def _piece(self, piece: str) -> bytes:
-        plain = _PLAIN.match(piece)
-        if plain:
-            word, closing = plain.groups()
-            return self._word(word.lower() if self.lower else word) + (self._word(closing) if closing else b"")
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
+        plain = piece.lower() if self.lower else piece
+        parts = _PARTS.findall(plain)
+        if sum(map(len, parts)) != len(piece):
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        elif len(parts) == 1 and plain == piece:
+            ids = [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(_LETTERS))]
+        else:
+            return b"".join([self.known[part] for part in parts])
+        return b"".join([i.to_bytes(self.width, "little") for i in ids])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text counts as empty."""
-        cut = [self.pieces(t or "") for t in texts]
-        new = list(set().union(*cut).difference(self.known))
-        if len(self.known) + len(new) > CACHE_WORDS:
-            self.known = {"": b""}
-            new = list(set().union(*cut).difference(self.known))
-        for piece in new:
-            self.known[piece] = self._piece(piece)
+        if len(self.known) > CACHE_WORDS:
+            self.known.clear()
         get = self.known.__getitem__
-        return [b"".join(map(get, c)) for c in cut]
+        return [b"".join(map(get, self.pieces(t or ""))) for t in texts]
 
 
 def encoder(path: str) -> Encoder:
