@@ -23,7 +23,7 @@ from greenledger.llm import (
     toxicity,
 )
 from greenledger.llm.suffixes import common_prefixes, suffix_array
-from greenledger.llm.tokens import tokenizer_file
+from greenledger.llm.tokens import Encoder, tokenizer_file
 
 DOCS = "doc_id long, text string, _id string, hash int"
 
@@ -225,6 +225,19 @@ def test_packed_and_stored_ids_are_the_tokenizers(spark, tmp_path):
             start += len(own)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoded_words_equal_whole_texts(name, monkeypatch):
+    """Texts of random signs, made up for the test, also when the encoder forgets the words it knows."""
+    monkeypatch.setattr("greenledger.llm.tokens.CACHE_WORDS", 500)
+    encoder, rng = Encoder(tokenizer_file(name)), random.Random(3)
+    signs = "aB é.,!\n\n  \t\r's17-&*$#\"()É<|>ā/@~+=%`_"
+    texts = ["".join(rng.choices(signs, k=rng.randrange(30))) for _ in range(3000)]
+    texts += [None, "", "<|endoftext|> it's.'s", "end.\nNext,\n\nlast &&&"]
+    for at in range(0, len(texts), 100):
+        for text, ids in zip(texts[at : at + 100], encoder.encode(texts[at : at + 100]), strict=True):
+            assert np.frombuffer(ids, encoder.dtype).tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_codes_give_any_token_without_decoding():
     ids = np.random.default_rng(1).integers(0, 70000, 3000)
     ids[:700] = 5
