@@ -1,6 +1,10 @@
 """Removal of passages that repeat across documents, in Spark's own functions.
 
-A text is broken into lines at line breaks and after sentences, since a passage
+Long passages go first, wherever they begin and end.  Short word sequences, chosen
+by their content, are looked up across the corpus; where two texts share one, they
+are compared word by word, and every equal run of ``MIN_WORDS`` words is cut.
+
+What is left is broken into lines at line breaks and after sentences, since a passage
 pasted into running text brings no line breaks of its own.  A rolling hash over
 the hashes of two neighbouring lines decides where a chunk ends, so chunk
 boundaries depend on the content around them only and shift along with a pasted
@@ -10,7 +14,7 @@ the first document that holds them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenledger.llm import columns
@@ -19,6 +23,74 @@ _LINE_END = r"(?<=[.!?] )|(?<=\n)"
 LINES_PER_CHUNK = 2
 MIN_CHARS = 50
 
+#: A run of MIN_WORDS words starts MIN_WORDS - ANCHOR_WORDS + 1 anchor sequences, of which one in ANCHOR_EVERY is looked
+#: up.  So the shortest runs are missed about once in 1,200 times, and longer ones far less often.
+MIN_WORDS = 50
+ANCHOR_WORDS = 12
+ANCHOR_EVERY = 6
+
+
+def _words(text: Column) -> Column:
+    """The text's words; a line break stays with the word before it."""
+    return F.split(F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit("\n ")), " ", -1)
+
+
+def _anchors(texts: DataFrame) -> DataFrame:
+    """(document, word number, hash) of the word sequences to look up."""
+    chosen = lambda word, i: (F.pmod(F.xxhash64(word, F.get("_words", i + 1)), F.lit(ANCHOR_EVERY)) == 0) & (i <= F.size("_words") - ANCHOR_WORDS)
+    anchor = lambda word, i: F.when(chosen(word, i), F.struct(i.alias("at"), F.xxhash64(F.slice("_words", i + 1, ANCHOR_WORDS)).alias("hash")))
+    words = texts.select("_id", "_row", _words(F.col("_text")).alias("_words"))
+    return words.select("_id", "_row", F.explode(F.array_compact(F.transform("_words", anchor))).alias("a")).select("_id", "_row", "a.at", "a.hash")
+
+
+def _places_to_compare(texts: DataFrame) -> DataFrame:
+    """Pairs of a document and an earlier one, or itself, that share anchors, and how many words apart these stand."""
+    anchors = columns.stage(_anchors(texts), "anchors")
+    first = anchors.groupBy("hash").agg(F.min(F.struct("_id", "_row", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    found = anchors.join(first.select("hash", "first"), "hash")
+    # Only a document's first copy looks back to another document, so text that repeats itself needs few comparisons.
+    before = F.lag("at").over(Window.partitionBy("_id", "_row", "hash").orderBy("at"))
+    found = found.withColumn("before", before)
+    own = F.struct("_id", "_row", F.col("before").alias("at"))
+    found = found.select("_id", "_row", "at", F.when(F.col("before").isNull(), F.col("first")).otherwise(own).alias("e"))
+    found = found.where("e._id != _id or (e._row = _row and e.at != at)")
+    pairs = found.groupBy("_id", "_row", F.col("e._id").alias("earlier_id"), F.col("e._row").alias("earlier_row"))
+    return pairs.agg(F.collect_set(F.col("at") - F.col("e.at")).alias("shifts"))
+
+
+def _equal_runs(shift: Column) -> Column:
+    """(begin, end) of the runs of at least MIN_WORDS words that stand ``shift`` places before in the earlier text."""
+    held = lambda i: (i >= shift) & (i - shift < F.size("_earlier"))
+    same = F.transform("_words", lambda word, i: F.when(held(i) & (word == F.get("_earlier", i - shift)), "1").otherwise("0"))
+    pieces = F.split(F.regexp_replace(F.array_join(same, ""), f"(1{{{MIN_WORDS},}}+)", "|$1|"), r"\|", -1)
+
+    def step(acc: Column, piece: Column) -> Column:
+        end = acc["at"] + F.length(piece)
+        run = F.array(F.struct(acc["at"].alias("begin"), end.alias("end")))
+        return F.struct(end.alias("at"), F.when(piece.startswith("1" * MIN_WORDS), F.concat(acc["out"], run)).otherwise(acc["out"]).alias("out"))
+
+    none = F.array().cast("array<struct<begin:int,end:int>>")
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda acc: acc["out"])
+
+
+def _long_repeats(texts: DataFrame) -> DataFrame:
+    """Per document, the runs of words that an earlier place in the corpus holds too."""
+    pairs = columns.stage(_places_to_compare(texts), "places_to_compare")
+    earlier_keys = pairs.select(F.col("earlier_id").alias("_id"), F.col("earlier_row").alias("_row")).distinct()
+    earlier = texts.join(earlier_keys, ["_id", "_row"]).select(
+        F.col("_id").alias("earlier_id"), F.col("_row").alias("earlier_row"), F.col("_text").alias("_before")
+    )
+    both = texts.join(pairs, ["_id", "_row"]).join(earlier, ["earlier_id", "earlier_row"])
+    both = both.select("_id", "_row", "shifts", _words(F.col("_text")).alias("_words"), _words(F.col("_before")).alias("_earlier"))
+    runs = both.select("_id", "_row", F.flatten(F.transform("shifts", _equal_runs)).alias("runs"))
+    return runs.groupBy("_id", "_row").agg(F.array_distinct(F.flatten(F.collect_set("runs"))).alias("_runs")).where("size(_runs) > 0")
+
+
+def _without_runs() -> Column:
+    """``_text`` without the words in ``_runs``."""
+    left = F.filter(_words(F.col("_text")), lambda _, i: ~F.exists("_runs", lambda r: (r["begin"] <= i) & (i < r["end"])))
+    return F.when(F.col("_runs").isNull(), F.col("_text")).otherwise(F.replace(F.array_join(left, " "), F.lit("\n "), F.lit("\n")))
+
 
 def chunked(docs: DataFrame) -> DataFrame:
     """Add ``_chunks``, the text in ``_text`` as an array of chunks that join to the text again."""
@@ -57,7 +129,7 @@ def _ambiguous(base: DataFrame, repeats: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """All documents with repeated passages cut from ``text``, and ``n_removed``, the characters cut.
 
-    Chunks of at least ``MIN_CHARS`` characters count as repeated when their bytes
+    Runs of at least ``MIN_WORDS`` equal words count as repeated, and chunks of at least ``MIN_CHARS`` characters count as repeated when their bytes
     are equal but for blanks at the ends; a hash that two different chunks share
     cuts nothing.  The document with the smallest doc_id keeps its first copy.
     Documents that lose nothing keep their text as it is, null and empty texts
@@ -67,14 +139,16 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     names = [c for c in docs.columns if c != "n_removed"]
     base = columns.row_keys(docs.select(F.struct(*[docs[f"`{c}`"] for c in names]).alias("_doc"), "doc_id", "text"))
     base = base.select("_id", "_row", "_doc", F.col("text").alias("_text"))
+    runs = columns.stage(_long_repeats(base.select("_id", "_row", "_text")), "long_repeats")
+    base = base.join(runs, ["_id", "_row"], "left").select("_id", "_row", "_doc", _without_runs().alias("_text"))
     texts = base.select("_id", "_row", "_text")
     repeats = columns.stage(_repeats(texts), "repeated_chunks")
     cuts = repeats.where("cut").join(_ambiguous(texts, repeats), "hash", "left_anti")
     cuts = cuts.groupBy("_id", "_row").agg(F.collect_set("at").alias("_cut"))
     rest = F.array_join(F.filter("_chunks", lambda _, i: ~F.array_contains("_cut", i)), "")
     whole = chunked(base.join(cuts, ["_id", "_row"], "left"))
-    kept = whole.select("_doc", "_text", F.when(F.col("_cut").isNull(), F.col("_text")).otherwise(rest).alias("_kept"))
-    removed = F.coalesce(F.length("_text") - F.length("_kept"), F.lit(0)).cast("long")
+    kept = whole.select("_doc", F.when(F.col("_cut").isNull(), F.col("_text")).otherwise(rest).alias("_kept"))
+    removed = F.coalesce(F.length("_doc.text") - F.length("_kept"), F.lit(0)).cast("long")
     return kept.select(
         *[F.col("_kept").alias("text") if c == "text" else F.col(f"_doc.`{c}`").alias(c) for c in names], removed.alias("n_removed")
     )

@@ -125,6 +125,20 @@ def test_line_dedup_cuts_shared_passages_once(spark):
     assert rows[1].asDict().keys() == {"doc_id", "text", "_id", "hash", "n_removed"}
 
 
+def test_line_dedup_cuts_passages_without_whole_sentences(spark):
+    texts, left = {}, {}
+    for n, passage in enumerate((words(800, 60), f"{words(801, 30)}. {words(802, 30)}", words(803, 30) + ".\n" + words(804, 40), words(805, 400))):
+        for k in range(3):
+            begin, end = words(810 + 10 * n + k, 20), words(850 + 10 * n + k, 20)
+            texts[10 * n + k] = f"{begin}\n\n {passage} {end}\n"
+            left[10 * n + k] = f"{begin}\n\n {end}\n" if k else texts[10 * n + k]
+    texts[90] = f"{words(900, 9)} {words(901, 70)} {words(902, 9)} {words(901, 70)} {words(903, 9)}"
+    left[90] = f"{words(900, 9)} {words(901, 70)} {words(902, 9)} {words(903, 9)}"
+    rows = line_dedup.dedup_lines(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["text"].split() for r in rows} == {i: t.split() for i, t in left.items()}
+    assert all(r["n_removed"] == len(texts[r["doc_id"]]) - len(r["text"]) for r in rows)
+
+
 def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(k, rng.normal(size=8).astype(np.float32).tolist()) for k in range(300)]
