@@ -3,7 +3,7 @@
 Texts become templates: numbers, names inside a sentence and units after a
 number turn into placeholders.  Windows of template words are hashed and joined
 with the benchmark's.  The words behind the placeholders must then correspond: the
-same benchmark value always stands for the same value in the document.
+same benchmark value always stands for the same value in one occurrence.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenledger.llm import columns
@@ -21,6 +21,7 @@ from greenledger.llm.shipping import map_batches
 WINDOW = 8
 MIN_PLAIN = 5
 MIN_SHARE = 0.25
+MAX_DRIFT = 3
 FILTER_SLOTS = 1 << 20
 
 #: Units that a number may carry.
@@ -94,13 +95,31 @@ def matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     keep[taken.to_numpy()] = True
     found = _windows(docs.select("key", "text"), "struct<_id:long,_row:long>", keep).select(F.col("id").alias("key"), "hash", "at", F.col("slots").alias("there"))
     pairs = found.join(items.select(F.col("id").alias("item_id"), "hash", F.col("at").alias("own_at"), "slots", "n"), "hash")
-    values = F.arrays_zip(F.col("slots").alias("own"), F.col("there").alias("there"))
-    grouped = pairs.groupBy("key", "item_id", "n").agg(F.count_distinct("own_at").alias("hits"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
-    own = F.transform("values", lambda v: v["own"])
-    consistent = F.size(F.array_distinct(own)) == F.size("values")
-    changed = F.exists("values", lambda v: v["own"] != v["there"])
-    share = F.col("hits") / F.col("n")
-    return grouped.where(consistent & (share >= MIN_SHARE)).select("key", "item_id", share.alias("share"), changed.alias("changed"))
+    return _judged(pairs.select("key", "item_id", "n", "at", "own_at", F.arrays_zip(F.col("slots").alias("own"), F.col("there").alias("there")).alias("values")))
+
+
+def _judged(pairs: DataFrame) -> DataFrame:
+    """The items whose matches hold together, in one occurrence or over the whole text.
+
+    A text may hold an item several times with different values, so each occurrence is
+    judged by itself.  Its windows keep their distance to the item's own, but for names
+    of more or fewer words.
+    """
+    order = Window.partitionBy("key", "item_id").orderBy("offset")
+    placed = pairs.withColumn("offset", F.col("at") - F.col("own_at"))
+    placed = placed.withColumn("begins", (F.col("offset") - F.lag("offset").over(order) > MAX_DRIFT).cast("int"))
+    placed = placed.withColumn("occurrence", F.coalesce(F.sum("begins").over(order), F.lit(0)))
+    parts = placed.groupBy("key", "item_id", "n", "occurrence").agg(
+        F.collect_set("own_at").alias("hits"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
+    )
+    parts = parts.groupBy("key", "item_id", "n").agg(F.collect_list(F.struct("hits", "values")).alias("parts"))
+    whole = F.struct(F.array_distinct(F.flatten("parts.hits")).alias("hits"), F.array_distinct(F.flatten("parts.values")).alias("values"))
+    parts = parts.select("key", "item_id", "n", F.explode(F.concat("parts", F.array(whole))).alias("part")).select("key", "item_id", "n", "part.*")
+    consistent = F.size(F.array_distinct("values.own")) == F.size("values")
+    same = F.forall("values", lambda v: v["own"] == v["there"])
+    share = F.size("hits") / F.col("n")
+    best = parts.where(consistent & (share >= MIN_SHARE)).groupBy("key", "item_id").agg(F.max(F.struct(share.alias("share"), same.alias("same"))).alias("best"))
+    return best.select("key", "item_id", "best.share", (~F.col("best.same")).alias("changed"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

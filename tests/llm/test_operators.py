@@ -274,6 +274,15 @@ def test_reparameterised_questions_are_found(spark):
     assert {r["doc_id"] for r in clean.collect()} == {1, 4, 5}
 
 
+def test_questions_asked_twice_with_other_numbers_are_found(spark):
+    question = "A baker fills 40 trays with rolls and sells 12 of them before noon so how many trays are left for the evening"
+    other, third = question.replace("40", "75"), question.replace("40", "31").replace("12", "8")
+    texts = {1: f"{question}. {words(1, 30)}. {other}", 2: f"{other}. {third}.", 3: words(2, 60)}
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    found = {r["doc_id"]: (r["share"], r["changed"]) for r in decontamination.contaminated(table(spark, texts), items).collect()}
+    assert found == {1: (1.0, False), 2: (1.0, True)}
+
+
 def test_empty_tables_and_repeated_rows(spark):
     empty = table(spark, {1: "x"}).where("doc_id = 0")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
