@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from greenledger.llm import (
     decontamination,
+    filter_audit,
+    license_scan,
     line_dedup,
     near_dedup,
     neighbours,
     packing,
     personal_data,
+    source_divergence,
     substring_dedup,
     token_counts,
     token_store,
@@ -88,3 +91,28 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scores = toxicity.score_documents(docs, read_table(spark, source_dir, "labels").where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+#: The notice phrases whose places are counted apart from what else the scan finds.
+COUNTED_PHRASES = ("gnu general public license", "apache license", "cc by", "mit license")
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences named in every document, where the counted notice phrases stand, and how certain the find is."""
+    found = license_scan.scan_licenses(read_table(spark, source_dir, "documents"))
+    found = found.withColumn("counted", F.filter("finds", lambda f: f["phrase"].isin(*COUNTED_PHRASES)))
+    labels = lambda finds: F.array_join(F.array_sort(F.array_distinct(F.col(f"{finds}.label"))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("counted").cast("long").alias("n_base"), F.array_min("counted.word").alias("first_word"),
+        F.array_max("counted.word").alias("last_word"), labels("counted").alias("base_labels"), labels("finds").alias("labels"), "score", "obligation",
+    )
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from each language, at every step of every order."""
+    return filter_audit.audit_filters(spark, f"{source_dir}/documents.parquet", read_table(spark, source_dir, "labels"))
+
+
+def source_divergence_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms by which each stands out."""
+    return source_divergence.divergence(read_table(spark, source_dir, "documents"))
