@@ -115,6 +115,10 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 SURROGATE_IDS = {"pillar_score": "score_id", "scope_emissions": "em_id", "supplier_audit": "audit_id"}
 
 
+# Columns that number the rows of a source without them.
+ID_COLUMNS = {**SURROGATE_IDS, "risk_matrix": "risk_id"}
+
+
 def source_schema(table: str) -> T.StructType:
     """Declared columns of ``table`` as a source file carries them (no surrogate id)."""
     drop = SURROGATE_IDS.get(table)

@@ -54,3 +54,27 @@ def co2e_quantiles(emissions: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
         .agg(q.alias("_q"), F.count(F.lit(1)).alias("rows"))
         .select("scope", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99"), "rows")
     )
+
+
+# Sketches of 2^SKETCH_LOG_K registers tell distinct counts to about 1 %.
+SKETCH_LOG_K = 14
+
+
+def company_sketches(emissions: DataFrame) -> DataFrame:
+    """One small summary of the reporting tickers per year.  Summaries of the same year can be merged."""
+    return emissions.where("reporting_year is not null").groupBy("reporting_year").agg(F.hll_sketch_agg("ticker", SKETCH_LOG_K).alias("sketch"))
+
+
+def span_companies(sketches: DataFrame, first_year: int = model.YEAR_MIN, last_year: int = model.YEAR_MAX) -> DataFrame:
+    """Approximate number of different companies that reported in each span of years, from the yearly summaries alone.
+
+    Each summary goes to the spans that hold its year; spans without any have 0.
+    """
+    years = F.sequence(F.lit(first_year), F.lit(last_year))
+    spans = sketches.sparkSession.range(1).select(F.explode(years).alias("from_year"))
+    spans = spans.select("from_year", F.explode(F.sequence("from_year", F.lit(last_year))).alias("to_year"))
+    own = sketches.where(F.col("reporting_year").between(first_year, last_year))
+    own = own.withColumn("from_year", F.explode(F.sequence(F.lit(first_year), "reporting_year")))
+    own = own.withColumn("to_year", F.explode(F.sequence("reporting_year", F.lit(last_year))))
+    counted = own.groupBy("from_year", "to_year").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("companies"))
+    return spans.join(counted, ["from_year", "to_year"], "left").fillna(0, ["companies"])

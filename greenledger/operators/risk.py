@@ -9,9 +9,10 @@ by Spark's window group limit before the shuffle.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from greenledger import model
@@ -95,12 +96,13 @@ def risk_heatmap(
     risks: DataFrame,
     by: Sequence[str] = ("ticker", "reporting_year"),
     stages: Sequence[tuple[str, str]] = model.STAGE_COLUMNS,
+    report: str | Observation = "risk_heatmap",
 ) -> DataFrame:
     """Heat-map table: per group and risk type, one column per stage holding the score.
 
-    A (group, stage, risk type) that occurs twice is an error, raised when the
-    result is computed.  The pivot is a single conditional aggregate with a
-    fixed column list, so it needs one shuffle and no pass to discover stages.
+    Where a (group, stage, risk type) occurs more than once, its highest score stands; the number of such
+    cells is reported as the metric ``repeated_cells`` of the observation ``report`` once the result is
+    computed.  The pivot is a single conditional aggregate with a fixed column list, so it needs one shuffle.
     """
     by = list(by)
     known = [name for name, _ in stages]
@@ -110,17 +112,11 @@ def risk_heatmap(
         hit = F.col("stage") == name
         aggs.append(F.max(F.when(hit, F.col("s"))).alias(column))
         aggs.append(F.count_if(hit).alias(f"_n_{column}"))
-    grouped = cells.groupBy(*by, "risk_type").agg(*aggs)
-    too_many = F.greatest(*[F.col(f"_n_{column}") for _, column in stages]) > 1
-    checked = grouped.where(
-        F.when(
-            too_many,
-            F.raise_error(F.lit("risk_heatmap: a (group, stage, risk_type) cell occurs more than once")),
-        ).otherwise(F.lit(True))
-    )
-    return checked.select(*by, "risk_type", *[column for _, column in stages]).orderBy(
-        *[F.asc_nulls_first(c) for c in by], F.asc_nulls_first("risk_type")
-    )
+    ordered = cells.groupBy(*by, "risk_type").agg(*aggs).orderBy(*[F.asc_nulls_first(c) for c in (*by, "risk_type")])
+    # Counted after the sort, whose sampling of ranges reads its input twice.
+    repeated = sum((F.col(f"_n_{column}") > 1).cast("int") for _, column in stages)
+    observed = ordered.observe(report, F.coalesce(F.sum(repeated), F.lit(0)).alias("repeated_cells"))
+    return observed.select(*by, "risk_type", *[column for _, column in stages])
 
 
 RISK_HEATMAP_SQL = """
@@ -458,3 +454,104 @@ SELECT framework_alignment, impact_class, COUNT(*) AS opportunities,
 FROM opportunity
 GROUP BY ALL
 """
+
+
+def residual_risk_drivers(risks: DataFrame, vocabulary=model.RISK_TYPES) -> DataFrame:
+    """Residual risk of the whole cluster per year, stage and risk type, with the fewest cells that hold half of it.
+
+    Stored residual scores are added up over all companies; risk types go by their canonical label, unknown ones
+    together as null.  ``in_top_half`` marks a row as long as the better ranks hold less than half of the year's total.
+    The windows run over the sums, a few dozen rows per year.
+    """
+    cells = risks.groupBy("reporting_year", "stage", X.vocabulary_label("risk_type", vocabulary).alias("risk_type"))
+    cells = cells.agg(F.coalesce(F.sum("residual_score"), F.lit(0)).cast("long").alias("residual"))
+    year = Window.partitionBy("reporting_year")
+    ranked = year.orderBy(F.desc("residual"), "stage", F.asc_nulls_last("risk_type"))
+    total, running = F.sum("residual").over(year), F.sum("residual").over(ranked.rowsBetween(Window.unboundedPreceding, 0))
+    share = lambda part: X.safe_pct_scaled_first(part.cast("double"), total.cast("double"))
+    return cells.select(
+        "*", share(F.col("residual")).alias("share_pct"), F.row_number().over(ranked).alias("driver_rank"), share(running).alias("running_pct"),
+        ((running - F.col("residual")) * 2 < total).alias("in_top_half"),
+    )
+
+
+def compound_touchpoints(risks: DataFrame, elevated: int = model.ELEVATED_THRESHOLD, vocabulary=model.RISK_TYPES) -> DataFrame:
+    """Stages where three kinds of elevated risk meet in one company, with the number and share of such companies.
+
+    Each company's risks are reduced to its set of elevated types per stage first.
+    """
+    label = X.vocabulary_label("risk_type", vocabulary)
+    high = F.when(X.inherent_score() >= elevated, label)
+    own = risks.groupBy("reporting_year", "stage", "ticker").agg(F.collect_set(high).alias("types"))
+    combinations = F.array(*[F.array(*map(F.lit, three)) for three in itertools.combinations(sorted(vocabulary), 3)])
+    met = F.filter(combinations, lambda three: F.size(F.array_intersect(three, F.col("types"))) == 3)
+    rated = own.groupBy("reporting_year", "stage").agg(F.count("*").alias("rated"))
+    found = own.select("reporting_year", "stage", F.explode(met).alias("three")).groupBy("reporting_year", "stage", F.array_join("three", ", ").alias("risk_types"))
+    found = found.agg(F.count("*").alias("companies")).join(rated, ["reporting_year", "stage"])
+    return found.select("reporting_year", "stage", "risk_types", "companies", X.safe_pct_scaled_first("companies", "rated").alias("share_pct"))
+
+
+def risk_level_moves(risks: DataFrame, vocabulary=model.RISK_TYPES) -> DataFrame:
+    """How risk cells moved between levels since their last assessment, per year and canonical risk type.
+
+    A cell is a company's stage and risk type; its highest score of a year sets its level.  Rows without a score or a known
+    risk type are left out, and a cell's first year is compared with nothing.
+    """
+    label = X.vocabulary_label("risk_type", vocabulary)
+    cells = scored(risks).withColumn("risk_type", label).where("inherent_score is not null and risk_type is not null")
+    cells = cells.groupBy("ticker", "stage", "risk_type", "reporting_year").agg(F.max("inherent_score").alias("score"))
+    before = F.lag("score").over(Window.partitionBy("ticker", "stage", "risk_type").orderBy("reporting_year"))
+    moves = cells.withColumn("before", before).where("before is not null")
+    moves = moves.groupBy("reporting_year", "risk_type", X.risk_level("before").alias("from_level"), X.risk_level("score").alias("to_level"))
+    moves = moves.agg(F.count("*").alias("cells"))
+    compared = F.sum("cells").over(Window.partitionBy("reporting_year", "risk_type", "from_level"))
+    return moves.withColumn("share_pct", F.col("cells") * 100 / compared)
+
+
+_LABELLED_SQL = """
+labelled AS (
+  SELECT * REPLACE (CASE WHEN lower(trim(risk_type)) IN ('environmental', 'env') THEN 'Environmental'
+                         WHEN lower(trim(risk_type)) = 'carbon' THEN 'Carbon' WHEN lower(trim(risk_type)) = 'social' THEN 'Social'
+                         WHEN lower(trim(risk_type)) IN ('governance', 'gov') THEN 'Governance'
+                         WHEN lower(trim(risk_type)) IN ('operational', 'op') THEN 'Operational' END AS risk_type,
+                    likelihood * impact AS inherent_score)
+  FROM risk_matrix
+)"""
+
+RESIDUAL_RISK_DRIVERS_SQL = f"""
+WITH {_LABELLED_SQL}, cells AS (
+  SELECT reporting_year, stage, risk_type, CAST(COALESCE(SUM(residual_score), 0) AS BIGINT) AS residual FROM labelled GROUP BY ALL
+), ranked AS (
+  SELECT *, SUM(residual) OVER (PARTITION BY reporting_year) AS total,
+         CAST(ROW_NUMBER() OVER w AS INTEGER) AS driver_rank, SUM(residual) OVER (w ROWS UNBOUNDED PRECEDING) AS running
+  FROM cells WINDOW w AS (PARTITION BY reporting_year ORDER BY residual DESC, stage, risk_type NULLS LAST)
+)
+SELECT reporting_year, stage, risk_type, residual, residual * 100.0 / NULLIF(total, 0), driver_rank, running * 100.0 / NULLIF(total, 0),
+       (running - residual) * 2 < total
+FROM ranked
+"""
+
+COMPOUND_TOUCHPOINTS_SQL = f"""
+WITH {_LABELLED_SQL}, high AS (
+  SELECT DISTINCT reporting_year, stage, ticker, risk_type FROM labelled WHERE inherent_score >= 15 AND risk_type IS NOT NULL
+), rated AS (
+  SELECT reporting_year, stage, COUNT(DISTINCT ticker) AS n FROM risk_matrix GROUP BY ALL
+)
+SELECT a.reporting_year, a.stage, a.risk_type || ', ' || b.risk_type || ', ' || c.risk_type, COUNT(*), COUNT(*) * 100.0 / ANY_VALUE(n)
+FROM high a JOIN high b USING (reporting_year, stage, ticker) JOIN high c USING (reporting_year, stage, ticker) JOIN rated USING (reporting_year, stage)
+WHERE a.risk_type < b.risk_type AND b.risk_type < c.risk_type
+GROUP BY a.reporting_year, a.stage, a.risk_type, b.risk_type, c.risk_type
+"""
+
+RISK_LEVEL_MOVES_SQL = f"""
+WITH {_LABELLED_SQL}, levels AS (
+  SELECT ticker, stage, risk_type, reporting_year,
+         CASE WHEN MAX(inherent_score) >= 18 THEN 'critical' WHEN MAX(inherent_score) >= 15 THEN 'elevated' ELSE 'normal' END AS to_level
+  FROM labelled WHERE inherent_score IS NOT NULL AND risk_type IS NOT NULL GROUP BY ticker, stage, risk_type, reporting_year
+), moves AS (
+  SELECT *, LAG(to_level) OVER (PARTITION BY ticker, stage, risk_type ORDER BY reporting_year) AS from_level FROM levels QUALIFY from_level IS NOT NULL
+)
+SELECT reporting_year, risk_type, from_level, to_level, COUNT(*),
+       COUNT(*) * 100.0 / SUM(COUNT(*)) OVER (PARTITION BY reporting_year, risk_type, from_level)
+FROM moves GROUP BY reporting_year, risk_type, from_level, to_level
+"""

@@ -19,13 +19,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger import model
 from greenledger.functions import expressions as X
-from greenledger.operators import contracts, emissions, master, risk, scores
+from greenledger.operators import approx, contracts, emissions, master, risk, scores
 from greenledger.sources import catalog, csv_io, storage
 from greenledger.sources.tables import Tables
 
@@ -46,19 +48,17 @@ def master_order() -> list:
     return [F.asc_nulls_first("ticker"), F.asc_nulls_first("reporting_year")]
 
 
-def export_master_csv(master_rows: DataFrame, root: str, single_file: bool = False) -> tuple[str, int]:
-    """Write the master table as an ordered CSV export (ticker, then year, nulls first).
-    Returns the committed folder and the number of rows written, counted during the write."""
+def export_master_csv(master_rows: DataFrame, path: str) -> tuple[str, int]:
+    """Write the master table as one CSV file at ``path``, ordered by ticker, then year, nulls first.
+    Returns the path and the number of rows written, counted during the write."""
     obs = Observation("master_export")
-    counted = master_rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-    path = csv_io.write_csv(counted, root, order_by=master_order(), single_file=single_file)
-    return path, int(obs.get["rows"])
+    counted = master_rows.orderBy(*master_order()).observe(obs, F.count(F.lit(1)).alias("rows"))
+    return csv_io.export_csv(counted, path), int(obs.get["rows"])
 
 
-def read_master_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The current master export read back with its declared types, in export order."""
-    schema = master_schema(spark)
-    return csv_io.read_export(spark, root, schema, order_by=master_order())
+def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The master export at ``path`` read back with its declared types, in export order."""
+    return csv_io.read_export(spark, path, master_schema(spark), order_by=master_order())
 
 
 def master_schema(spark: SparkSession):
@@ -81,7 +81,7 @@ def run_etl(
     spark: SparkSession,
     source_dir: str,
     catalog_root: str,
-    export_root: str,
+    export_path: str,
     validate: bool = True,
     sources: Mapping[str, str] = SOURCE_FILES,
 ) -> EtlRun:
@@ -127,7 +127,7 @@ def run_etl(
     loads = catalog.load_results_frame(spark, results)
     tables = Tables(spark, catalog_root)
     wide = master.esg_master(tables.company, tables.scope_emissions, tables.pillar_score, tables.supplier_audit)
-    export, exported = export_master_csv(wide, export_root)
+    export, exported = export_master_csv(wide, export_path)
     board = emissions.scope3_leaderboard(tables.scope_emissions)
     report = storage.commit_version(spark, f"{catalog_root.rstrip('/')}/reports/scope3_leaderboard", board)
     log.info("export of %d rows committed at %s, leaderboard at %s", exported, export, report)
@@ -140,41 +140,43 @@ def run_etl(
 PUBLISH_COLUMNS = [*emissions.EMISSION_COLUMNS, "status", "reason", "co2e_mt_norm"]
 
 
+def quarantine_reason(known: Column) -> Column:
+    """The first check that an emission row fails, null if none; ``known`` tells whether its company exists.
+
+    Checks in order: null_field, scope_domain, year_range, unknown_unit, negative_amount, unknown_ticker.
+    """
+    required = ["ticker", "reporting_year", "scope", "co2e_mt_million"]
+    checks = [
+        ("null_field", reduce(or_, [F.col(c).isNull() for c in required])),
+        ("scope_domain", ~F.col("scope").isin(*model.VALID_SCOPES)),
+        ("year_range", ~F.col("reporting_year").between(model.YEAR_MIN, model.YEAR_MAX)),
+        ("unknown_unit", X.unit_factor("unit").isNull()),
+        ("negative_amount", F.col("co2e_mt_million") < 0),
+        ("unknown_ticker", ~known),
+    ]
+    return F.coalesce(*[F.when(failed, F.lit(name)) for name, failed in checks])
+
+
 def classify_emissions(rows: DataFrame, company: DataFrame) -> DataFrame:
     """Each emission row with status ('published' or 'quarantined'), the first failing
     check as reason, and the normalized amount when published.
 
-    Checks in order: null_field, scope_domain, year_range, unknown_unit,
-    negative_amount, unknown_ticker (no company has exactly that ticker).
     The ticker check is a left join against the distinct company tickers,
     which adaptive execution broadcasts when the company table is small.
     """
     rows = X.with_optional_columns(rows)
-    known = company.select(F.col("ticker").alias("_known_ticker")).where(F.col("_known_ticker").isNotNull()).distinct()
-    joined = rows.join(known, rows["ticker"] == known["_known_ticker"], "left")
-    factor = X.unit_factor("unit")
-    reason = (
-        F.when(
-            F.col("ticker").isNull()
-            | F.col("reporting_year").isNull()
-            | F.col("scope").isNull()
-            | F.col("co2e_mt_million").isNull(),
-            F.lit("null_field"),
-        )
-        .when(~F.col("scope").isin(*model.VALID_SCOPES), F.lit("scope_domain"))
-        .when(
-            (F.col("reporting_year") < model.YEAR_MIN) | (F.col("reporting_year") > model.YEAR_MAX),
-            F.lit("year_range"),
-        )
-        .when(factor.isNull(), F.lit("unknown_unit"))
-        .when(F.col("co2e_mt_million") < 0, F.lit("negative_amount"))
-        .when(F.col("_known_ticker").isNull(), F.lit("unknown_ticker"))
-    )
-    return joined.select(
-        *[rows[c] for c in emissions.EMISSION_COLUMNS],
-        F.when(reason.isNull(), F.lit("published")).otherwise(F.lit("quarantined")).alias("status"),
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.col("co2e_mt_million") * factor).alias("co2e_mt_norm"),
+    known = company.select(F.col("ticker").alias("_known")).where("_known is not null").distinct()
+    return with_status(rows.join(known, F.col("ticker") == F.col("_known"), "left"), F.col("_known").isNotNull())
+
+
+def with_status(rows: DataFrame, known: Column) -> DataFrame:
+    """Emission rows with their status, reason and normalized amount."""
+    reason = quarantine_reason(known)
+    return rows.select(*emissions.EMISSION_COLUMNS, reason.alias("reason")).select(
+        *emissions.EMISSION_COLUMNS,
+        F.when(F.col("reason").isNull(), F.lit("published")).otherwise(F.lit("quarantined")).alias("status"),
+        "reason",
+        F.when(F.col("reason").isNull(), F.col("co2e_mt_million") * X.unit_factor("unit")).alias("co2e_mt_norm"),
     )
 
 
@@ -225,23 +227,31 @@ def quarantined(spark: SparkSession, root: str) -> DataFrame:
 # Restatements
 
 
-def apply_disclosure_batch(spark: SparkSession, root: str, batch: DataFrame) -> list[str]:
-    """Merge a batch of emission disclosures into the current table under ``root``.
+def apply_disclosure_batch(root: str, batch: DataFrame) -> None:
+    """Add a batch of emission disclosures to those under ``root``.
 
-    The table is versioned per reporting year: only the years present in the
-    batch are merged and committed again.  A later disclosure of the same line
-    replaces the earlier one; the merge is order-independent and idempotent,
-    so reapplying a batch, or rerunning after a stop, leaves the same table.
+    A batch is reduced to one row per line and appended; :func:`current_table` picks the row that is in force.
+    So a batch costs no more than its own rows, and applying it again changes nothing.
     """
-    return storage.commit_partitions(spark, root, "reporting_year", batch, emissions.merge_restatements)
+    emissions.latest_disclosures(batch).write.mode("append").parquet(root)
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current disclosures: the newest committed version of every year."""
-    df = storage.read_partitions(spark, root, "reporting_year")
-    if df is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return df
+    """The current disclosures: of each line the latest of all batches."""
+    return emissions.latest_disclosures(spark.read.parquet(root))
+
+
+def compact_disclosures(spark: SparkSession, root: str, target: str) -> None:
+    """Write the current disclosures of ``root`` to the new folder ``target``, without the rows they replaced.
+
+    Later batches go to ``target``; ``root`` stays readable until its readers have moved.
+    """
+    current_table(spark, root).write.parquet(target)
+
+
+def add_company_sketches(rows: DataFrame, root: str) -> None:
+    """Add the reporting companies of ``rows`` to the yearly summaries under ``root``; other years' folders stay as they are."""
+    approx.company_sketches(rows).write.mode("append").partitionBy("reporting_year").parquet(root)
 
 
 # ---------------------------------------------------------------------------

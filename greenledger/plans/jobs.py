@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenledger.operators import approx, contracts, emissions, master, modeling, risk, scores
-from greenledger.plans import etl
+from greenledger.operators import approx, contracts, disclosures, emissions, master, modeling, peers, risk, scores
+from greenledger.plans import etl, trusted
 from greenledger.session import work_dir
 from greenledger.sources import catalog
 from greenledger.sources.tables import Tables
@@ -134,6 +134,51 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return emissions.surrogate_keys(_t(spark, source_dir).scope_emissions)
 
 
+def restatement_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much later restatements changed the emissions each company first disclosed for a year."""
+    return disclosures.restatement_impact(_t(spark, source_dir).scope_emissions)
+
+
+def emissions_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each company-year's emissions as they were known at the end of every calendar year."""
+    return disclosures.emissions_as_known(_t(spark, source_dir).scope_emissions)
+
+
+def restatement_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which a company restated many emission lines in quick succession."""
+    return disclosures.restatement_bursts(_t(spark, source_dir).scope_emissions)
+
+
+def carbon_intensity_peers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each company's emissions per unit of revenue beside its industry peers, in the latest plausible year."""
+    t = _t(spark, source_dir)
+    return peers.carbon_intensity_peers(t.company, emissions.latest_scope_breakdown(t.scope_emissions))
+
+
+def emissions_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trusted emissions by industry, company and scope for every reporting year, with subtotals."""
+    t = _t(spark, source_dir)
+    return peers.emissions_subtotals(trusted.current_lines(trusted.classified_emissions(t.scope_emissions, t.company)), t.company)
+
+
+def emissions_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trusted yearly emissions of every company and scope, with skipped years estimated."""
+    t = _t(spark, source_dir)
+    return trusted.filled_emissions(trusted.current_lines(trusted.classified_emissions(t.scope_emissions, t.company)))
+
+
+def trusted_master_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine bad disclosures, repair tickers, apply restatements, align units and publish the master table."""
+    return trusted.build(spark, _t(spark, source_dir), work_dir(spark, "trusted"))
+
+
+def reporting_span_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate number of companies that reported in any span of years, from stored yearly summaries."""
+    root = work_dir(spark, "company_sketches")
+    etl.add_company_sketches(_t(spark, source_dir).scope_emissions, root)
+    return approx.span_companies(spark.read.parquet(root))
+
+
 # Scores and audits -------------------------------------------------------------
 
 
@@ -264,6 +309,21 @@ def residual_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return modeling.residual_risk_predictions(_t(spark, source_dir).risk_matrix)
 
 
+def residual_risk_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which few stage and risk-type cells hold half of the cluster's residual risk, per year."""
+    return risk.residual_risk_drivers(_t(spark, source_dir).risk_matrix)
+
+
+def compound_risk_touchpoints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stages where three kinds of elevated risk meet in one company, and how common each combination is."""
+    return risk.compound_touchpoints(_t(spark, source_dir).risk_matrix)
+
+
+def risk_level_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How risks moved between normal, elevated and critical from one assessment to the next."""
+    return risk.risk_level_moves(_t(spark, source_dir).risk_matrix)
+
+
 # Contracts ------------------------------------------------------------------------
 
 
@@ -349,9 +409,9 @@ def approx_co2e_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def master_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the master table as an ordered CSV and read the export back with types."""
     t = _t(spark, source_dir)
-    root = work_dir(spark, "master_export")
-    etl.export_master_csv(master.esg_master(t.company, t.scope_emissions, t.pillar_score, t.supplier_audit), root)
-    return etl.read_master_csv(spark, root)
+    path = work_dir(spark, "exports") + "/esg_master.csv"
+    etl.export_master_csv(master.esg_master(t.company, t.scope_emissions, t.pillar_score, t.supplier_audit), path)
+    return etl.read_master_csv(spark, path)
 
 
 def emissions_partitioned_store(spark: SparkSession, source_dir: str) -> DataFrame:

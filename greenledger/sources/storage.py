@@ -15,11 +15,9 @@ the same code works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -136,96 +134,18 @@ def commit_version(
     return target
 
 
-# ---------------------------------------------------------------------------
-# Tables versioned per partition
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move the file ``source`` to ``target`` in one step, in place of any file there; parent folders are created."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs, to = _fs_path(spark, target)
+    fs.mkdirs(to.getParent())
+    overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(hadoop.Path(source)), fs.makeQualified(to), overwrite)
 
-NULL_PARTITION = "__null__"
 
-
-def partition_folder(root: str, column: str, value: object) -> str:
-    """Folder of one partition value (null has its own name)."""
-    return f"{root.rstrip('/')}/{column}={NULL_PARTITION if value is None else value}"
-
-
-def current_partitions(spark: SparkSession, root: str, column: str) -> list[str]:
-    """Newest committed version folder of every partition under ``root``."""
-    out = []
-    for name in sorted(children(spark, root)):
-        if name.startswith(f"{column}="):
-            current = current_version(spark, f"{root.rstrip('/')}/{name}")
-            if current:
-                out.append(current)
-    return out
-
-
-def read_partitions(spark: SparkSession, root: str, column: str) -> DataFrame | None:
-    """The whole table: the current version of each partition (None before the first commit).
-    Partition values are stored inside the files, so no folder parsing is needed."""
-    paths = current_partitions(spark, root, column)
-    return spark.read.parquet(*paths) if paths else None
-
-
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs_path(spark, src)
-    _, d = _fs_path(spark, dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this module created earlier in the same call."""
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
     fs, p = _fs_path(spark, path)
     fs.delete(p, True)
-
-
-def commit_partitions(
-    spark: SparkSession,
-    root: str,
-    column: str,
-    updates: DataFrame,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-) -> list[str]:
-    """Apply ``updates`` to the partitions of ``column`` they touch.
-
-    ``merge(current rows of the touched partitions, updates)`` must keep each
-    partition's rows in that partition (its keys include ``column``).  The
-    merged rows of all touched partitions are written in one Spark job into a
-    staging folder, split by partition (after a ``rebalance`` on the partition
-    column, so files come out near the advisory size); each partition folder is then moved
-    into place as that partition's next version and marked committed.
-    Untouched partitions are neither read nor rewritten, so the cost of a batch
-    follows the partitions it touches, not the table size.  With an idempotent
-    ``merge`` a rerun after a stop completes an interrupted batch.
-
-    The distinct partition values of the updates are collected to the driver;
-    they are bounded by the partition domain (such as reporting years).
-    """
-    values = [r[0] for r in updates.select(column).distinct().collect()]
-    if not values:
-        return []
-    folders = {v: partition_folder(root, column, v) for v in values}
-    listed = {f: versions(spark, f) for f in folders.values()}
-    current_paths = [
-        version_path(f, max(n for n, ok in vs if ok)) for f, vs in listed.items() if any(ok for _, ok in vs)
-    ]
-    current = spark.read.parquet(*current_paths) if current_paths else None
-    merged = merge(current, updates)
-    part_col = "_partition"
-    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    staged = merged.withColumn(part_col, F.col(column)).hint("rebalance", part_col)
-    staged.write.partitionBy(part_col).parquet(staging)
-    written = {name.split("=", 1)[1] for name in children(spark, staging) if name.startswith(f"{part_col}=")}
-    committed = []
-    for value, folder in folders.items():
-        label = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-        taken = [n for n, _ in listed[folder]]
-        target = version_path(folder, (taken[-1] if taken else 0) + 1)
-        if label in written:
-            _rename(spark, f"{staging}/{part_col}={label}", target)
-        else:
-            spark.createDataFrame([], merged.schema).write.parquet(target)
-        touch(spark, f"{target}/{COMMIT_MARKER}")
-        committed.append(target)
-    _remove_own(spark, staging)
-    return committed

@@ -68,12 +68,17 @@ def test_three_shares_on_missing_scopes(spark):
     assert breakdown["EXTRA"]["scope3_pct"] == pytest.approx(40.0)
 
 
-def test_breakdown_and_cluster_mean_fail_on_repeated_pair(spark):
-    df = em(spark, [("A", 2023, 3, 8.0), ("A", 2023, 3, 8.0), ("A", 2023, 1, 2.0), ("B", 2022, 1, 1.0)])
-    with pytest.raises(PySparkException, match="more than once"):
-        E.latest_scope_breakdown(df).collect()
-    with pytest.raises(PySparkException, match="more than once"):
-        E.cluster_avg_scope3_share(df).collect()
+def test_breakdown_counts_restated_lines_once_and_skips_stray_years(spark):
+    old, new = dt.datetime(2023, 1, 1, tzinfo=UTC), dt.datetime(2023, 6, 1, tzinfo=UTC)
+    df = em(spark, [
+        ("A", 2023, 3, 7.0, "s", 1, "Mt", old), ("A", 2023, 3, 6000.0, "s", 1, "kt", new), ("A", 2023, 3, 6000.0, "s", 1, "kt", new),
+        ("A", 2023, 3, 1.0, None, 1, "Mt", old), ("A", 2023, 3, 2.0, None, 1, "Mt", new), ("A", 2023, 3, 2.0, None, 1, "Mt", new),
+        ("A", 2023, 1, 1.0), ("B", 2023, 1, 6.0), ("B", 2023, 3, 2.0), ("B", 2023, 0, 2.0), ("B", 2023, 2, 5.0, "s", 1, "lbs"),
+        ("C", 2022, 3, 1.0), ("D", 2040, 3, 1.0),
+    ])
+    rows = [tuple(r) for r in E.latest_scope_breakdown(df).collect()]
+    assert rows == [("A", 1.0, None, 9.0, 10.0, 90.0), ("B", 6.0, None, 2.0, 10.0, 20.0)]
+    assert tuple(E.cluster_avg_scope3_share(df).first()) == (2023, 55.0)
 
 
 def test_recent_breakdown_skips_stray_years_and_restated_lines(spark):
@@ -202,12 +207,12 @@ def test_restatements_latest_wins_in_any_order(spark):
     for order in (rows, rows[::-1]):
         cur = None
         for r in order:
-            cur = E.merge_restatements(cur, em(spark, [r]))
+            cur = E.latest_disclosures(cur.unionByName(em(spark, [r])) if cur else em(spark, [r]))
         out = by_key(cur.collect(), "source_disclosure")
         assert {k: v["co2e_mt_million"] for k, v in out.items()} == expected
         assert out[None]["unit"] == "kt"
-    once = E.merge_restatements(None, em(spark, rows))
-    twice = E.merge_restatements(once, em(spark, rows))
+    once = E.latest_disclosures(em(spark, rows))
+    twice = E.latest_disclosures(once.unionByName(em(spark, rows)))
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
 
 

@@ -113,17 +113,16 @@ def test_uncommitted_version_is_invisible(spark, scratch):
 def test_master_export_round_trip(spark, sf_small, scratch):
     t = Tables(spark, sf_small)
     wide = jobs.esg_master(spark, sf_small)
-    root = f"{scratch}/deep/export"
-    etl.export_master_csv(wide, root)
-    _, written = etl.export_master_csv(wide, root)
-    assert written == wide.count()
-    back = etl.read_master_csv(spark, root)
+    path = f"{scratch}/deep/export/master.csv"
+    etl.export_master_csv(wide.limit(3), path)
+    _, written = etl.export_master_csv(wide, path)
+    assert written == wide.count() and [f for f in os.listdir(f"{scratch}/deep/export") if not f.startswith(".")] == ["master.csv"]
+    back = etl.read_master_csv(spark, path)
     assert back.columns == wide.columns
     assert_rows_equal(back.collect(), wide.collect(), ordered=True)
-    files = [f for f in os.listdir(storage.current_version(spark, root)) if f.endswith(".csv")]
-    first = sorted(files)[0]
-    with open(f"{storage.current_version(spark, root)}/{first}", encoding="utf-8") as f:
-        assert f.readline().strip() == ",".join(wide.columns)
+    with open(path, encoding="utf-8") as f:
+        lines = f.read().splitlines()
+    assert lines[0] == ",".join(wide.columns) and lines.count(lines[0]) == 1
     assert t.company is not None
 
 
@@ -204,7 +203,7 @@ def test_etl_run_loads_validates_and_exports(spark, scratch):
     assert {r["ticker"] for r in board} == {"A", "B"}
     again = etl.run_etl(spark, src, cat, out)
     assert_rows_equal(etl.read_master_csv(spark, out).collect(), exported, ordered=True)
-    assert again.export != run.export
+    assert again.export == run.export
     before = sorted(map(tuple, read_table(spark, cat, "scope_emissions").collect()))
     write_text(f"{src}/emissions_5yr.csv", "ticker,reporting_year,scope,co2e_mt_million\nA,2040,5,1\n")
     write_text(f"{src}/companies.csv", "ticker,name\nQ,Quux\n")
@@ -274,20 +273,21 @@ def test_streams_equal_batch_and_survive_restart(spark, sf_small, scratch):
     assert alerts.select("risk_id").distinct().count() == alerts.count()
 
 
-def test_restatement_batches_rewrite_only_touched_years(spark, scratch):
+def test_restatement_batches_can_be_applied_again(spark, scratch):
     schema = ("ticker string, reporting_year int, scope int, co2e_mt_million double, source_disclosure string, "
               "third_party_verified int, unit string, disclosed_at timestamp")
     first = spark.createDataFrame([("A", 2020, 1, 1.0, "s", 1, "Mt", None), ("A", 2021, 1, 2.0, "s", 1, "Mt", None),
                                    ("A", None, 1, 9.0, "s", 1, "Mt", None)], schema)
     root = f"{scratch}/current"
-    etl.apply_disclosure_batch(spark, root, first)
+    etl.apply_disclosure_batch(root, first)
     second = spark.createDataFrame([("A", 2021, 1, 5.0, "s", 1, "Mt", None)], schema)
-    etl.apply_disclosure_batch(spark, root, second)
-    etl.apply_disclosure_batch(spark, root, second)
-    assert [n for n, _ in storage.versions(spark, f"{root}/reporting_year=2020")] == [1]
-    assert [n for n, _ in storage.versions(spark, f"{root}/reporting_year=2021")] == [1, 2, 3]
-    rows = {r["reporting_year"]: r["co2e_mt_million"] for r in etl.current_table(spark, root).collect()}
-    assert rows == {2020: 1.0, 2021: 5.0, None: 9.0}
+    etl.apply_disclosure_batch(root, second)
+    etl.apply_disclosure_batch(root, second)
+    etl.compact_disclosures(spark, root, f"{scratch}/compacted")
+    for folder in (root, f"{scratch}/compacted"):
+        rows = {r["reporting_year"]: r["co2e_mt_million"] for r in etl.current_table(spark, folder).collect()}
+        assert rows == {2020: 1.0, 2021: 5.0, None: 9.0}
+    assert spark.read.parquet(f"{scratch}/compacted").count() == 3
 
 
 def test_malformed_lines_are_seen_when_only_counting(spark, scratch):

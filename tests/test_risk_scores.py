@@ -7,6 +7,7 @@ import math
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from greenledger import model
@@ -46,7 +47,7 @@ def test_score_recomputed_and_hotspots(spark):
     ]
 
 
-def test_heatmap_columns_and_duplicate_error(spark):
+def test_heatmap_columns_and_repeated_cells(spark):
     rows = [("A", 2023, s, t, 1 + i % 5, 1 + j % 5) for i, s in enumerate(STAGES) for j, t in enumerate(["Carbon", "Social"])]
     rows.append(("A", 2023, "Unknown stage", "Carbon", 5, 5))
     df = risks(spark, rows)
@@ -54,9 +55,20 @@ def test_heatmap_columns_and_duplicate_error(spark):
     assert [r["risk_type"] for r in out] == ["Carbon", "Social"]
     assert out[0]["packaging"] == (1 + STAGES.index("Packaging") % 5) * 1
     assert list(out[0].asDict())[3:] == [c for _, c in model.STAGE_COLUMNS]
-    dup = risks(spark, rows + [("A", 2023, STAGES[0], "Carbon", 1, 1)])
-    with pytest.raises(PySparkException, match="more than once"):
-        risk.risk_heatmap(dup).collect()
+    report = Observation("heatmap")
+    repeated = risks(spark, rows + [("A", 2023, STAGES[0], "Carbon", 5, 5), ("A", 2023, STAGES[0], "Carbon", 1, None)])
+    out = risk.risk_heatmap(repeated, report=report).collect()
+    assert max(v for v in out[0] if isinstance(v, int) and v < 2000) == 25 and report.get["repeated_cells"] == 1
+
+
+def test_residual_drivers_stop_at_half_with_ties(spark):
+    rows = [(1, "A", 2023, "S1", "Carbon", 1, 1, 1, 4, ""), (2, "A", 2023, "S2", "carbon ", 1, 1, 1, 4, ""), (3, "B", 2023, "S0", "Social", 1, 1, 1, 4, ""),
+            (4, "B", 2023, "S0", "Cyber", 1, 1, 1, 4, ""), (5, "B", 2024, "S0", "Social", 1, 1, 1, None, "")]
+    found = {(r["reporting_year"], r["driver_rank"]): (r["stage"], r["risk_type"], r["running_pct"], r["in_top_half"]) for r in risk.residual_risk_drivers(spark.createDataFrame(rows, model.RISK_MATRIX)).collect()}
+    assert found == {
+        (2023, 1): ("S0", "Social", 25.0, True), (2023, 2): ("S0", None, 50.0, True), (2023, 3): ("S1", "Carbon", 75.0, False),
+        (2023, 4): ("S2", "Carbon", 100.0, False), (2024, 1): ("S0", "Social", None, False),
+    }
 
 
 def test_top_n_ties_and_groups(spark):
