@@ -73,7 +73,10 @@ def needed(size: int, threshold: float) -> int:
 
 
 def sketches(docs: DataFrame, words: int, threshold: float) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit digest of the set, the retained values and how many must be shared."""
+    """doc_id, n_shingles, a 128-bit digest of the set, the retained values and how many must be shared.
+
+    Half of each retained value's bits travel: two values that agree in them only add a comparison.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,10 +86,10 @@ def sketches(docs: DataFrame, words: int, threshold: float) -> DataFrame:
                 n.append(len(s))
                 high.append(int.from_bytes(digest[:8], "little", signed=True))
                 low.append(int.from_bytes(digest[8:], "little", signed=True))
-                kept.append(s[:SKETCH].astype(np.int64))
+                kept.append(s[:SKETCH].astype(np.uint32).view(np.int32))
                 need.append(needed(len(s), threshold))
             sizes = np.concatenate([[0], np.cumsum([len(k) for k in kept])]).astype(np.int32)
-            values = np.concatenate([*kept, np.zeros(0, np.int64)])
+            values = np.concatenate([*kept, np.zeros(0, np.int32)])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -99,7 +102,7 @@ def sketches(docs: DataFrame, words: int, threshold: float) -> DataFrame:
                 ["doc_id", "n_shingles", "high", "low", "kept", "need"],
             )
 
-    schema = "doc_id long, n_shingles long, high long, low long, kept array<long>, need int"
+    schema = "doc_id long, n_shingles long, high long, low long, kept array<int>, need int"
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, schema)
 
 
