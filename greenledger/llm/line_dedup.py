@@ -86,6 +86,17 @@ def _long_repeats(texts: DataFrame) -> DataFrame:
     return runs.groupBy("_id", "_row").agg(F.array_distinct(F.flatten(F.collect_set("runs"))).alias("_runs")).where("size(_runs) > 0")
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """Documents of at least MIN_WORDS words that repeat an earlier document from beginning to end.
+
+    They need no search for passages, and a text copied a thousand times isn't compared as often.
+    """
+    same = [F.sha2("_text", 256).alias("digest"), F.length("_text").alias("size")]
+    long = texts.where(F.size(F.split("_text", r"\s+", MIN_WORDS)) >= MIN_WORDS).select("_id", "_row", *same)
+    first = long.groupBy("digest", "size").agg(F.min("_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return long.join(first, ["digest", "size"]).where("_id <> first").select("_id", "_row").distinct()
+
+
 def _without_runs() -> Column:
     """``_text`` without the words in ``_runs``."""
     left = F.filter(_words(F.col("_text")), lambda _, i: ~F.exists("_runs", lambda r: (r["begin"] <= i) & (i < r["end"])))
@@ -131,7 +142,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
     Runs of at least ``MIN_WORDS`` equal words count as repeated, and chunks of at least ``MIN_CHARS`` characters count as repeated when their bytes
     are equal but for blanks at the ends; a hash that two different chunks share
-    cuts nothing.  The document with the smallest doc_id keeps its first copy.
+    cuts nothing.  A longer document that copies an earlier one whole is left without text.  The document with the smallest doc_id keeps its first copy.
     Documents that lose nothing keep their text as it is, null and empty texts
     included.  Rows that repeat a doc_id count as one document.  Other columns
     pass through; an ``n_removed`` in the input is replaced.
@@ -139,6 +150,9 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     names = [c for c in docs.columns if c != "n_removed"]
     base = columns.row_keys(docs.select(F.struct(*[docs[f"`{c}`"] for c in names]).alias("_doc"), "doc_id", "text"))
     base = base.select("_id", "_row", "_doc", F.col("text").alias("_text"))
+    copies = columns.stage(_copies(base), "copied_documents")
+    base = base.join(copies.withColumn("_copy", F.lit(True)), ["_id", "_row"], "left")
+    base = base.withColumn("_text", F.when(F.col("_copy"), F.lit("")).otherwise(F.col("_text"))).drop("_copy")
     runs = columns.stage(_long_repeats(base.select("_id", "_row", "_text")), "long_repeats")
     base = base.join(runs, ["_id", "_row"], "left").select("_id", "_row", "_doc", _without_runs().alias("_text"))
     texts = base.select("_id", "_row", "_text")
