@@ -24,6 +24,9 @@ from greenledger.llm.shipping import map_batches, map_groups
 
 BIN_TOKENS = 1 << 20
 BYTES_PER_TOKEN = 2.5
+BIN_DOCS = 200_000
+#: Texts far shorter than a window go in bundles, so that differencing handles few items however many texts there are.
+BUNDLES_PER_WINDOW = 64
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -78,7 +81,17 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[tuple[int, int, int,
             rest.append((k, n - n % capacity, n % capacity))
     if not rest:
         return pieces
-    groups = difference([r[2] for r in rest], -(-sum(r[2] for r in rest) // capacity))
+    bundles: list[list[int]] = [[]]
+    size = 0
+    for r, (_, _, n) in enumerate(rest):
+        bundles[-1].append(r)
+        size += n
+        if size >= capacity // BUNDLES_PER_WINDOW:
+            bundles.append([])
+            size = 0
+    bundles = [b for b in bundles if b]
+    sizes = [sum(rest[r][2] for r in b) for b in bundles]
+    groups = [[r for b in group for r in bundles[b]] for group in difference(sizes, -(-sum(sizes) // capacity))]
     spare: list[tuple[int, int, int]] = []
     room: list[tuple[int, int]] = []
     for group in groups:
@@ -133,8 +146,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096
     doc_tokens, sequence_id and offset in the sequence.  Rows that repeat a
     doc_id are packed as documents of their own.  An empty table gives none.
     """
-    size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    bins = int(size / (BIN_TOKENS * BYTES_PER_TOKEN)) + 1
+    size, n = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
+    bins = int(max((size + n) / (BIN_TOKENS * BYTES_PER_TOKEN), n / BIN_DOCS)) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokens.encoder(tokenizer_path)
@@ -146,7 +159,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(ids, pa.binary())], ["bin", "doc_id", "ids"])
 
     keyed = columns.row_keys(docs).select(
-        F.pmod(F.xxhash64("_id", "_row"), F.lit(bins)).alias("bin"), F.col("doc_id").cast("long").alias("doc_id"), "text"
+        F.pmod(F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("_id", "_row")), F.lit(bins)).alias("bin"), F.col("doc_id").cast("long").alias("doc_id"), "text"
     )
     encoded = map_batches(keyed, run, "bin long, doc_id long, ids binary")
     return map_groups(encoded.groupBy("bin"), lambda t: _pack_bin(t, capacity, tokens.encoder(tokenizer_path).dtype), PIECES)
