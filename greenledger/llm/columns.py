@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.session import work_dir
+from greenledger.sources.storage import remove_own
 
 SLICE_BYTES = 1 << 20
 SPACES = b" \t\n\x0b\x0c\r"
@@ -30,6 +31,18 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+_staged: list[str] = []
+
+
+def remove_staged(spark: SparkSession) -> None:
+    """Remove the copies that :func:`stage` has written so far in this process.
+
+    For callers that have written the results built on them.
+    """
+    while _staged:
+        remove_own(spark, _staged.pop())
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
@@ -37,6 +50,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
+    _staged.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -22,6 +22,8 @@ WINDOW = 8
 MIN_PLAIN = 5
 MIN_SHARE = 0.25
 MAX_DRIFT = 3
+#: Items that have no such window, being short or full of numbers and names, are searched for word by word if they have this many words.
+MIN_WORDS = 3
 FILTER_SLOTS = 1 << 20
 
 #: Units that a number may carry.
@@ -59,9 +61,38 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return start, end, doc, np.where(kinds > 0, kinds.astype(np.uint64), words), kinds > 0
 
 
-def _windows(table: DataFrame, id_type: str, keep: np.ndarray | None) -> DataFrame:
+def _literal(raw: np.ndarray, start: np.ndarray, end: np.ndarray, doc: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of ``size`` words as they stand, and the first word of each."""
+    words = columns.span_hashes(columns.prefix_hashes(columns.lower_ascii(raw)), start, end)
+    hashes, first = columns.windows(words, doc, size)
+    return columns.mix(hashes + np.uint64(size)), first
+
+
+def _literal_items(benchmark: DataFrame) -> DataFrame:
+    """Items without a template window: (id, hash, at, slots, n, size) with windows of ``size`` words as they stand."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, text in enumerate(batch.column(1)):
+                raw, at = columns.utf8(pa.array([text.as_py()], pa.string()))
+                start, end, doc, words, slot = templates(raw, at)
+                _, first = columns.windows(words, doc, WINDOW)
+                slots = np.concatenate([[0], np.cumsum(slot)])
+                if len(start) < MIN_WORDS or (slots[first + WINDOW] - slots[first] <= WINDOW - MIN_PLAIN).any():
+                    continue
+                size = min(len(start), WINDOW)
+                hashes, first = _literal(raw, start, end, doc, size)
+                n = len(first)
+                found = [batch.column(0).take(pa.array([k] * n)), pa.array(hashes.view(np.int64)), pa.array(first, pa.int64())]
+                found += [pa.array([[]] * n, pa.list_(pa.string())), pa.array([n] * n, pa.int64()), pa.array([size] * n, pa.int32())]
+                yield pa.RecordBatch.from_arrays(found, ["id", "hash", "at", "slots", "n", "size"])
+
+    return map_batches(benchmark, run, "id long, hash long, at long, slots array<string>, n long, size int")
+
+
+def _windows(table: DataFrame, id_type: str, keep: np.ndarray | None, literal: tuple[int, ...] = ()) -> DataFrame:
     """(id, hash, at, slots, n): template windows with enough plain words, their placeholder words, and the
-    number of such windows in the text."""
+    number of such windows in the text.  Windows of the sizes in ``literal`` are added as they stand, if ``keep`` has them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,6 +109,11 @@ def _windows(table: DataFrame, id_type: str, keep: np.ndarray | None) -> DataFra
                     ok = keep[(hashes & np.uint64(FILTER_SLOTS - 1)).astype(np.int64)]
                     hashes, first = hashes[ok], first[ok]
                 values = [[raw[start[k] : end[k]].tobytes().decode(errors="replace").lower() for k in range(f, f + WINDOW) if slot[k]] for f in first.tolist()]
+                for size in literal:
+                    more, begin = _literal(raw, start, end, doc, size)
+                    ok = keep[(more & np.uint64(FILTER_SLOTS - 1)).astype(np.int64)]
+                    hashes, first = np.concatenate([hashes, more[ok]]), np.concatenate([first, begin[ok]])
+                    values += [[]] * int(ok.sum())
                 owner = doc[first]
                 own = [batch.column(0).take(pa.array(owner + i)), pa.array(hashes.view(np.int64)), pa.array(first, pa.int64()), pa.array(values, pa.list_(pa.string())), pa.array(sizes[owner], pa.int64())]
                 yield pa.RecordBatch.from_arrays(own, ["id", "hash", "at", "slots", "n"])
@@ -88,12 +124,15 @@ def _windows(table: DataFrame, id_type: str, keep: np.ndarray | None) -> DataFra
 def matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(key, item_id, share, changed): which keyed texts hold which items, how much of an item, and whether
     its values differ."""
-    items = columns.stage(_windows(benchmark.select(F.col("item_id").cast("long"), "text"), "long", None), "item_windows")
+    numbered = benchmark.select(F.col("item_id").cast("long"), "text")
+    items = _windows(numbered, "long", None).withColumn("size", F.lit(0)).union(_literal_items(numbered))
+    items = columns.stage(items, "item_windows")
+    literal = tuple(sorted(r["size"] for r in items.where("size > 0").select("size").distinct().collect()))
     # A table of fixed size tells which windows can match at all, so the others never leave their task.
     keep = np.zeros(FILTER_SLOTS, bool)
     taken = items.select(F.col("hash").bitwiseAND(FILTER_SLOTS - 1).cast("int").alias("slot")).distinct().toArrow()["slot"]
     keep[taken.to_numpy()] = True
-    found = _windows(docs.select("key", "text"), "struct<_id:long,_row:long>", keep).select(F.col("id").alias("key"), "hash", "at", F.col("slots").alias("there"))
+    found = _windows(docs.select("key", "text"), "struct<_id:long,_row:long>", keep, literal).select(F.col("id").alias("key"), "hash", "at", F.col("slots").alias("there"))
     pairs = found.join(items.select(F.col("id").alias("item_id"), "hash", F.col("at").alias("own_at"), "slots", "n"), "hash")
     return _judged(pairs.select("key", "item_id", "n", "at", "own_at", F.arrays_zip(F.col("slots").alias("own"), F.col("there").alias("there")).alias("values")))
 
@@ -131,8 +170,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``share`` is the part of the item's template windows found, at least
     ``MIN_SHARE``; ``changed`` marks items with other numbers, names or units.  Null
-    and empty texts hold nothing, and items shorter than ``WINDOW`` words are not
-    searched for.  Rows that repeat a document give its result once.
+    and empty texts hold nothing.  Items without a usable template window are found by their exact words, those
+    under ``MIN_WORDS`` words not at all.  Rows that repeat a document give its result once.
     """
     found = matches(_keyed(docs.where("doc_id is not null").select("doc_id", "text")), benchmark)
     return found.select(F.col("key._id").alias("doc_id"), "item_id", "share", "changed").distinct()

@@ -297,3 +297,22 @@ def test_empty_tables_and_repeated_rows(spark):
     twice = table(spark, {1: words(1, 90), 2: words(1, 90)}).union(table(spark, {1: words(1, 90)})).union(spark.createDataFrame([(None, words(1, 90), "", 0)], DOCS))
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in near_dedup.near_duplicates(twice).collect()) == [(0, 0), (1, 1), (1, 1), (2, 1)]
     assert all(r["n_removed"] == r["n_bytes"] for r in substring_dedup.remove_repeats(twice, 100).collect())
+
+
+def test_short_and_numeric_items_are_found_by_their_words(spark):
+    sums = "7 + 5 = 12 and 9 + 8 = 17 and 3 + 4 = 7"
+    texts = {1: f"{words(1, 30)} Name three rivers. {words(2, 9)}", 2: f"{words(3, 9)}. {sums}.", 3: "Name three lakes. 7 + 5 = 13 and 1 + 8 = 9", 4: "rivers three name"}
+    items = spark.createDataFrame([(1, "Name three rivers"), (2, sums), (3, "No"), (4, "")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["changed"]) for r in decontamination.contaminated(table(spark, texts), items).collect()}
+    assert found == {(1, 1, False), (2, 2, False)}
+
+
+def test_many_short_texts_pack_in_bounded_memory():
+    pieces = packing.pack_lengths([1] * 300_000, 4096)
+    assert len(pieces) == 300_000 and len({p[3] for p in pieces}) == -(-300_000 // 4096)
+
+
+def test_copied_documents_are_left_without_text(spark):
+    text = words(5, 60)
+    rows = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.dedup_lines(table(spark, {3: text, 1: text, 2: text, 4: "short", 5: "short"})).collect()}
+    assert rows == {1: (text, 0), 2: ("", len(text)), 3: ("", len(text)), 4: ("short", 0), 5: ("short", 0)}
