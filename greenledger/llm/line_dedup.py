@@ -151,9 +151,9 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     base = columns.row_keys(docs.select(F.struct(*[docs[f"`{c}`"] for c in names]).alias("_doc"), "doc_id", "text"))
     base = base.select("_id", "_row", "_doc", F.col("text").alias("_text"))
     copies = columns.stage(_copies(base), "copied_documents")
-    base = base.join(copies.withColumn("_copy", F.lit(True)), ["_id", "_row"], "left")
-    base = base.withColumn("_text", F.when(F.col("_copy"), F.lit("")).otherwise(F.col("_text"))).drop("_copy")
-    runs = columns.stage(_long_repeats(base.select("_id", "_row", "_text")), "long_repeats")
+    whole = F.array(F.struct(F.lit(0).alias("begin"), F.lit((1 << 31) - 1).alias("end"))).alias("_runs")
+    others = base.select("_id", "_row", "_text").join(copies, ["_id", "_row"], "left_anti")
+    runs = columns.stage(_long_repeats(others).union(copies.select("_id", "_row", whole)), "long_repeats")
     base = base.join(runs, ["_id", "_row"], "left").select("_id", "_row", "_doc", _without_runs().alias("_text"))
     texts = base.select("_id", "_row", "_text")
     repeats = columns.stage(_repeats(texts), "repeated_chunks")
