@@ -40,10 +40,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
     """
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_others")
     cut = line_dedup.dedup_lines(docs.select("doc_id", "text", others))
-    cut = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("_others.n_chars"))
     changed = {"text": F.col("text"), "n_chars": n_chars}
-    return cut.select(*[changed.get(c, F.col(f"_others.`{c}`")).alias(c) for c in docs.columns])
+    row = F.struct(*[changed.get(c, F.col(f"_others.`{c}`")).alias(c) for c in docs.columns])
+    # As a generator and not as a filter, which Spark would move below the cutting and so cut every text again for it.
+    left = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
+    return cut.select(F.inline(F.when(left, F.array(row))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
