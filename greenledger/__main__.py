@@ -3,7 +3,7 @@
     python -m greenledger list
     python -m greenledger run esg_master /data/esg --show 20
     python -m greenledger run scope3_share /data/esg --out /data/out/scope3_share
-    python -m greenledger etl /data/incoming /data/catalog /data/exports/master [--no-validate]
+    python -m greenledger etl /data/incoming /data/catalog /data/exports/master.csv [--no-validate]
 
 ``--out`` writes the result as Parquet (a new committed version of that
 folder); ``--show`` prints the first rows.
