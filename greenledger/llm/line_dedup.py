@@ -1,168 +1,250 @@
-"""Removal of passages that repeat across documents, in Spark's own functions.
+"""Removal of passages that repeat across documents.
 
-Long passages go first, wherever they begin and end.  Short word sequences, chosen
-by their content, are looked up across the corpus; where two texts share one, they
-are compared word by word, and every equal run of ``MIN_WORDS`` words is cut.
-
-What is left is broken into lines at line breaks and after sentences, since a passage
+Texts are broken into lines at line breaks and after sentences, since a passage
 pasted into running text brings no line breaks of its own.  A rolling hash over
 the hashes of two neighbouring lines decides where a chunk ends, so chunk
 boundaries depend on the content around them only and shift along with a pasted
-passage.  Chunks found more than once in the corpus are removed everywhere but in
-the first document that holds them.
+passage.  Chunks found in several documents are removed everywhere but in the first
+one, after their bytes are compared.
+
+A passage can begin and end within a chunk, so every window of ``MIN_WORDS`` words
+counts as well.  To keep their number small, each has an anchor, the smallest
+hash of the short word sequences in it.  Neighbouring windows mostly share their anchor, and equal
+windows always do.  So only windows whose anchor stands in several documents are looked up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import hashlib
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.llm import columns
+from greenledger.llm.shipping import map_batches
 
-_LINE_END = r"(?<=[.!?] )|(?<=\n)"
 LINES_PER_CHUNK = 2
-MIN_CHARS = 50
-
-#: A run of MIN_WORDS words starts MIN_WORDS - ANCHOR_WORDS + 1 anchor sequences, of which one in ANCHOR_EVERY is looked
-#: up.  So the shortest runs are missed about once in 1,200 times, and longer ones far less often.
+#: Shorter chunks are no passages and stay, however often they repeat.
+MIN_BYTES = 50
 MIN_WORDS = 50
 ANCHOR_WORDS = 12
-ANCHOR_EVERY = 6
-
-
-def _words(text: Column) -> Column:
-    """The text's words; a line break stays with the word before it."""
-    return F.split(F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit("\n ")), " ", -1)
-
-
-def _anchors(texts: DataFrame) -> DataFrame:
-    """(document, word number, hash) of the word sequences to look up."""
-    chosen = lambda word, i: (F.pmod(F.xxhash64(word, F.get("_words", i + 1)), F.lit(ANCHOR_EVERY)) == 0) & (i <= F.size("_words") - ANCHOR_WORDS)
-    anchor = lambda word, i: F.when(chosen(word, i), F.struct(i.alias("at"), F.xxhash64(F.slice("_words", i + 1, ANCHOR_WORDS)).alias("hash")))
-    words = texts.select("_id", "_row", _words(F.col("_text")).alias("_words"))
-    return words.select("_id", "_row", F.explode(F.array_compact(F.transform("_words", anchor))).alias("a")).select("_id", "_row", "a.at", "a.hash")
-
-
-def _places_to_compare(texts: DataFrame) -> DataFrame:
-    """Pairs of a document and an earlier one, or itself, that share anchors, and how many words apart these stand."""
-    anchors = columns.stage(_anchors(texts), "anchors")
-    first = anchors.groupBy("hash").agg(F.min(F.struct("_id", "_row", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    found = anchors.join(first.select("hash", "first"), "hash")
-    # Only a document's first copy looks back to another document, so text that repeats itself needs few comparisons.
-    before = F.lag("at").over(Window.partitionBy("_id", "_row", "hash").orderBy("at"))
-    found = found.withColumn("before", before)
-    own = F.struct("_id", "_row", F.col("before").alias("at"))
-    found = found.select("_id", "_row", "at", F.when(F.col("before").isNull(), F.col("first")).otherwise(own).alias("e"))
-    found = found.where("e._id != _id or (e._row = _row and e.at != at)")
-    pairs = found.groupBy("_id", "_row", F.col("e._id").alias("earlier_id"), F.col("e._row").alias("earlier_row"))
-    return pairs.agg(F.collect_set(F.col("at") - F.col("e.at")).alias("shifts"))
 
-
-def _equal_runs(shift: Column) -> Column:
-    """(begin, end) of the runs of at least MIN_WORDS words that stand ``shift`` places before in the earlier text."""
-    held = lambda i: (i >= shift) & (i - shift < F.size("_earlier"))
-    same = F.transform("_words", lambda word, i: F.when(held(i) & (word == F.get("_earlier", i - shift)), "1").otherwise("0"))
-    pieces = F.split(F.regexp_replace(F.array_join(same, ""), f"(1{{{MIN_WORDS},}}+)", "|$1|"), r"\|", -1)
-
-    def step(acc: Column, piece: Column) -> Column:
-        end = acc["at"] + F.length(piece)
-        run = F.array(F.struct(acc["at"].alias("begin"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(piece.startswith("1" * MIN_WORDS), F.concat(acc["out"], run)).otherwise(acc["out"]).alias("out"))
-
-    none = F.array().cast("array<struct<begin:int,end:int>>")
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda acc: acc["out"])
-
-
-def _long_repeats(texts: DataFrame) -> DataFrame:
-    """Per document, the runs of words that an earlier place in the corpus holds too."""
-    pairs = columns.stage(_places_to_compare(texts), "places_to_compare")
-    earlier_keys = pairs.select(F.col("earlier_id").alias("_id"), F.col("earlier_row").alias("_row")).distinct()
-    earlier = texts.join(earlier_keys, ["_id", "_row"]).select(
-        F.col("_id").alias("earlier_id"), F.col("_row").alias("earlier_row"), F.col("_text").alias("_before")
-    )
-    both = texts.join(pairs, ["_id", "_row"]).join(earlier, ["earlier_id", "earlier_row"])
-    both = both.select("_id", "_row", "shifts", _words(F.col("_text")).alias("_words"), _words(F.col("_before")).alias("_earlier"))
-    runs = both.select("_id", "_row", F.flatten(F.transform("shifts", _equal_runs)).alias("runs"))
-    return runs.groupBy("_id", "_row").agg(F.array_distinct(F.flatten(F.collect_set("runs"))).alias("_runs")).where("size(_runs) > 0")
-
-
-def _copies(texts: DataFrame) -> DataFrame:
-    """Documents of at least MIN_WORDS words that repeat an earlier document from beginning to end.
-
-    They need no search for passages, and a text copied a thousand times isn't compared as often.
-    """
-    same = [F.sha2("_text", 256).alias("digest"), F.length("_text").alias("size")]
-    long = texts.where(F.size(F.split("_text", r"\s+", MIN_WORDS)) >= MIN_WORDS).select("_id", "_row", *same)
-    first = long.groupBy("digest", "size").agg(F.min("_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return long.join(first, ["digest", "size"]).where("_id <> first").select("_id", "_row").distinct()
-
-
-def _without_runs() -> Column:
-    """``_text`` without the words in ``_runs``."""
-    left = F.filter(_words(F.col("_text")), lambda _, i: ~F.exists("_runs", lambda r: (r["begin"] <= i) & (i < r["end"])))
-    return F.when(F.col("_runs").isNull(), F.col("_text")).otherwise(F.replace(F.array_join(left, " "), F.lit("\n "), F.lit("\n")))
-
-
-def chunked(docs: DataFrame) -> DataFrame:
-    """Add ``_chunks``, the text in ``_text`` as an array of chunks that join to the text again."""
-    last = F.size("_lines") - 1
-    ends_here = lambda line, i: F.pmod(F.xxhash64(F.trim(F.get("_lines", i - 1)), F.trim(line)), F.lit(LINES_PER_CHUNK)) == 0
-    ends = F.transform("_lines", lambda line, i: F.when((i == last) | ends_here(line, i), i))
-    begin = lambda k: F.when(k == 0, F.lit(0)).otherwise(F.get("_ends", k - 1) + 1)
-    joined = lambda end, k: F.array_join(F.slice("_lines", begin(k) + 1, end - begin(k) + 1), "")
-    return (
-        docs.withColumn("_lines", F.split(F.coalesce("_text", F.lit("")), _LINE_END, -1))
-        .withColumn("_ends", F.array_compact(ends))
-        .withColumn("_chunks", F.transform("_ends", joined))
-        .drop("_lines", "_ends")
-    )
-
-
-def _repeats(base: DataFrame) -> DataFrame:
-    """Places (document, chunk number) whose chunk hash occurs more than once, and whether to cut there."""
-    hashed = F.transform("_chunks", lambda c: F.when(F.length(F.trim(c)) >= MIN_CHARS, F.xxhash64(F.trim(c))))
-    docs = chunked(base).select("_id", "_row", hashed.alias("_hashes"))
-    places = docs.select("_id", "_row", "_hashes", F.posexplode_outer("_hashes").alias("at", "hash")).where("hash is not null")
-    places = places.select("_id", "_row", "at", "hash", (F.array_position("_hashes", F.col("hash")) <= F.col("at")).alias("again"))
-    repeated = places.groupBy("hash").agg(F.min("_id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
-    found = places.join(repeated.select("hash", "keeper"), "hash")
-    return found.select("_id", "_row", "at", "hash", (F.col("again") | (F.col("_id") != F.col("keeper"))).alias("cut"))
-
-
-def _ambiguous(base: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Hashes that stand for chunks with different bytes."""
-    marks = repeats.groupBy("_id", "_row").agg(F.collect_set(F.struct("at", "hash")).alias("_places"))
-    texts = chunked(base.join(marks, ["_id", "_row"])).select("_chunks", F.explode_outer("_places").alias("p"))
-    texts = texts.select("p.hash", F.trim(F.get("_chunks", F.col("p.at"))).alias("chunk"))
-    return texts.distinct().groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+_U = np.uint64
+#: The last two bits of a hash tell what it stands for.
+_WINDOW, _CHUNK, _COPY = _U(0), _U(1), _U(2)
+_KIND = _U(3)
+_FOUND = "hash long, check long, doc long"
+
+
+class _Text(NamedTuple):
+    """The words of some documents, and their chunks and windows as ranges of words."""
+
+    data: np.ndarray
+    offsets: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    doc: np.ndarray
+    hashes: np.ndarray
+    chunks: tuple[np.ndarray, np.ndarray, np.ndarray]
+    windows: tuple[np.ndarray, np.ndarray]
+
+
+def _sequences(hashes: np.ndarray, size: int, first: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """Hashes of the ``size``-word sequences that begin at the words ``first``."""
+    scale, inverse = columns.powers(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, _U)
+    np.cumsum(hashes * scale[:-1], out=sums[1:])
+    count = max(0, len(hashes) - size + 1)
+    return columns.mix((sums[size:][:count][first] - sums[:count][first]) * inverse[:count][first])
+
+
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbouring values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def _chunk_ranges(data: np.ndarray, prefix: np.ndarray, start: np.ndarray, end: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, word after the last, and hash of every chunk of at least MIN_BYTES."""
+    closing = np.append(doc[1:] != doc[:-1], True)
+    breaks = np.concatenate([[0], np.cumsum(data == 10)])
+    broken = np.append(breaks[start[1:]] > breaks[end[:-1]], True)
+    last = np.flatnonzero(closing | broken | np.isin(data[end - 1], list(b".!?")))
+    first = np.append(0, last[:-1] + 1)
+    lines = columns.span_hashes(prefix, start[first], end[last])
+    before = np.append(_U(0), lines[:-1])
+    before[np.append(True, closing[last][:-1])] = 0
+    ends = np.flatnonzero(closing[last] | (columns.mix(before * _U(31) + lines) % _U(LINES_PER_CHUNK) == 0))
+    first, last = first[np.append(0, ends[:-1] + 1)], last[ends]
+    long = end[last] - start[first] >= MIN_BYTES
+    first, last = first[long], last[long]
+    return first, last + 1, columns.span_hashes(prefix, start[first], end[last]) & ~_KIND | _CHUNK
+
+
+def _read(data: np.ndarray, offsets: np.ndarray) -> _Text | None:
+    """The texts' words, chunks and windows; None if there are no words."""
+    start, end, doc = columns.word_spans(data, offsets)
+    if not len(start):
+        return None
+    prefix = columns.prefix_hashes(data)
+    hashes = columns.span_hashes(prefix, start, end)
+    first, anchors = np.zeros(0, np.int64), np.zeros(0, _U)
+    if len(hashes) >= MIN_WORDS:
+        first = np.flatnonzero(doc[: 1 - MIN_WORDS] == doc[MIN_WORDS - 1 :])
+        anchors = _smallest(_sequences(hashes, ANCHOR_WORDS), MIN_WORDS - ANCHOR_WORDS + 1)[first] & ~_KIND
+    return _Text(data, offsets, start, end, doc, hashes, _chunk_ranges(data, prefix, start, end, doc), (first, anchors))
+
+
+def _texts(column: pa.Array) -> Iterator[tuple[int, int, _Text]]:
+    """The texts of a column in ranges of whole documents."""
+    data, offsets = columns.utf8(column)
+    for a, b in columns.slices(offsets):
+        text = _read(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+        if text:
+            yield a, b, text
+
+
+def _rows(hashes: np.ndarray, check: np.ndarray, doc: np.ndarray) -> list[pa.Array]:
+    return [pa.array(hashes.view(np.int64)), pa.array(check.view(np.int64)), pa.array(doc)]
+
+
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors and chunks of every document, and a digest of its whole text if it is long enough to be a passage."""
+    for batch in batches:
+        ids = batch.column(0).to_numpy()
+        for a, _, text in _texts(batch.column(1)):
+            first, anchors = text.windows
+            doc = text.doc[first]
+            new = np.append(True, (anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1]))[: len(anchors)]
+            chunk_first, _, chunks = text.chunks
+            long = np.unique(doc)
+            whole = [hashlib.blake2b(text.data[text.offsets[d] : text.offsets[d + 1]], digest_size=16).digest() for d in long]
+            digests = np.frombuffer(b"".join(whole), _U).reshape(-1, 2)
+            hashes = np.concatenate([anchors[new], chunks, digests[:, 0] & ~_KIND | _COPY])
+            check = np.concatenate([np.zeros(new.sum() + len(chunks), _U), digests[:, 1]])
+            docs = ids[a + np.concatenate([doc[new], text.doc[chunk_first], long])]
+            yield pa.RecordBatch.from_arrays(_rows(hashes, check, docs), ["hash", "check", "doc"])
+
+
+def _listed(hashes: np.ndarray, doc: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Whether each hash is in the list of its document."""
+    size = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    own = lambda h, d: columns.mix(h + d.astype(_U) * _U(0x9E3779B97F4A7C15))
+    return np.isin(own(hashes, doc), own(lists.flatten().to_numpy().view(_U), np.repeat(np.arange(len(lists)), size)))
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows whose anchor, and the chunks whose hash, other documents hold too; chunks with their bytes."""
+    for batch in batches:
+        ids = batch.column(0).to_numpy()
+        for a, b, text in _texts(batch.column(1)):
+            marks = batch.column(2).slice(a, b - a)
+            first, anchors = text.windows
+            first = first[_listed(anchors, text.doc[first], marks)]
+            begin, after, chunks = text.chunks
+            shared = _listed(chunks, text.doc[begin], marks)
+            begin, after, chunks = begin[shared], after[shared], chunks[shared]
+            hashes = np.concatenate([_sequences(text.hashes, MIN_WORDS, first) & ~_KIND | _WINDOW, chunks])
+            check = np.concatenate([_sequences(columns.mix(text.hashes + _U(1)), MIN_WORDS, first), np.zeros(len(chunks), _U)])
+            raw = text.data.tobytes()
+            held = [None] * len(first) + [raw[s:e] for s, e in zip(text.start[begin], text.end[after - 1], strict=True)]
+            found = _rows(hashes, check, ids[a + text.doc[np.concatenate([first, begin])]])
+            yield pa.RecordBatch.from_arrays([*found, pa.array(held, pa.binary())], ["hash", "check", "doc", "chunk"])
+
+
+def _repeated(text: _Text, cuts: pa.Array) -> np.ndarray:
+    """Which words stand in a window or chunk that is listed for the document, or that it holds before."""
+    first, _ = text.windows
+    chunk_first, chunk_after, chunks = text.chunks
+    begin, after = np.concatenate([first, chunk_first]), np.concatenate([first + MIN_WORDS, chunk_after])
+    hashes = np.concatenate([_sequences(text.hashes, MIN_WORDS, first) & ~_KIND | _WINDOW, chunks])
+    doc = text.doc[begin]
+    order = np.lexsort((hashes, doc))
+    again = np.zeros(len(order), bool)
+    again[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]) & (doc[order[1:]] == doc[order[:-1]])
+    cut = again | _listed(hashes, doc, cuts)
+    n = len(text.start) + 1
+    inside = np.cumsum(np.bincount(begin[cut], minlength=n) - np.bincount(after[cut], minlength=n))[:-1] > 0
+    return inside | _listed(np.full(len(text.doc), _COPY), text.doc, cuts)
+
+
+def _without(text: _Text, words: np.ndarray) -> np.ndarray:
+    """Which bytes go with the words: their own, the blanks after them, and those at the text's beginning."""
+    opening = np.append(True, text.doc[1:] != text.doc[:-1])
+    begin = np.where(opening, text.offsets[text.doc], text.start)
+    after = np.where(np.append(opening[1:], True), text.offsets[text.doc + 1], np.append(begin[1:], 0))
+    edges = np.zeros(len(text.data) + 1, np.int8)
+    edges[begin[words]] += 1
+    edges[after[words]] -= 1
+    return np.cumsum(edges[:-1], dtype=np.int8) > 0
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every row with the repeated words cut from its text, and the number of characters cut."""
+    for batch in batches:
+        texts = batch.column(1)
+        data, offsets = columns.utf8(texts)
+        gone = np.zeros(len(data), bool)
+        for a, b, text in _texts(texts):
+            words = _repeated(text, batch.column(2).slice(a, b - a))
+            if words.any():
+                gone[offsets[a] : offsets[b]] = _without(text, words)
+        removed = np.zeros(len(batch), np.int64)
+        if gone.any():
+            passed = lambda which: np.append(0, np.cumsum(which))[offsets]
+            removed = np.diff(passed(gone & (data & 0xC0 != 0x80)))
+            ends = (offsets - passed(gone)).astype(np.int64)
+            kept = pa.Array.from_buffers(pa.large_string(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(data[~gone])])
+            texts = pc.if_else(pc.is_null(texts), pa.scalar(None, pa.large_string()), kept).cast(pa.string())
+        yield pa.RecordBatch.from_arrays([batch.column(0), texts, pa.array(removed)], ["_doc", "_text", "_removed"])
+
+
+def _elsewhere(found: DataFrame) -> DataFrame:
+    """The rows whose hash stands in several documents, with the smallest of these as ``first``."""
+    shared = found.groupBy("hash", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return found.join(shared.drop("last"), ["hash", "check"])
+
+
+def _cuts(texts: DataFrame) -> DataFrame:
+    """(doc, cuts): the hashes of what each document has to lose because an earlier one holds it."""
+    features = columns.stage(map_batches(texts, _features, _FOUND), "passage_features")
+    copied = (F.col("hash").bitwiseAND(int(_KIND)) == int(_COPY)) & (F.col("doc") > F.col("first"))
+    marks = _elsewhere(features).groupBy("doc").agg(F.max(copied).alias("copied"), F.collect_list("hash").alias("marks"))
+    marks = columns.stage(marks.select("doc", "copied", F.when(~F.col("copied"), F.col("marks")).alias("marks")), "shared_features")
+    # A copy's passages all stand in the first document with its text, so only that one is looked at further.
+    marked = texts.join(marks.where("not copied"), "doc").select("doc", "text", "marks")
+    places = columns.stage(map_batches(marked, _places, f"{_FOUND}, chunk binary"), "shared_places")
+    unequal = places.where("chunk is not null").select("hash", "chunk").distinct().groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    later = _elsewhere(places.drop("chunk")).where("doc > first").join(unequal, "hash", "left_anti")
+    copies = marks.where("copied").select("doc", F.array(F.lit(int(_COPY)).cast("long")).alias("cuts"))
+    return columns.stage(later.groupBy("doc").agg(F.collect_list("hash").alias("cuts")).union(copies), "passages_to_cut")
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """All documents with repeated passages cut from ``text``, and ``n_removed``, the characters cut.
 
-    Runs of at least ``MIN_WORDS`` equal words count as repeated, and chunks of at least ``MIN_CHARS`` characters count as repeated when their bytes
-    are equal but for blanks at the ends; a hash that two different chunks share
-    cuts nothing.  A longer document that copies an earlier one whole is left without text.  The document with the smallest doc_id keeps its first copy.
-    Documents that lose nothing keep their text as it is, null and empty texts
-    included.  Rows that repeat a doc_id count as one document.  Other columns
-    pass through; an ``n_removed`` in the input is replaced.
+    A word goes if it stands in a run of ``MIN_WORDS`` words, or in a chunk of at least ``MIN_BYTES`` bytes, that also
+    stands in a document with a smaller doc_id or further ahead in its own.  Blanks do not count in the comparison of runs;
+    chunks are compared byte by byte.  The blanks after a cut word go with it.  A document of at least ``MIN_WORDS`` words that
+    copies an earlier one is left without text.  Documents that lose nothing keep
+    their text as it is, null and empty texts included, and an empty table gives an empty result.  Rows that repeat a doc_id count
+    as one document, and a null doc_id as 0.  Other columns pass through; an ``n_removed`` in the input is replaced.  A text takes about 60
+    bytes of memory for each of its own.
     """
     names = [c for c in docs.columns if c != "n_removed"]
-    base = columns.row_keys(docs.select(F.struct(*[docs[f"`{c}`"] for c in names]).alias("_doc"), "doc_id", "text"))
-    base = base.select("_id", "_row", "_doc", F.col("text").alias("_text"))
-    copies = columns.stage(_copies(base), "copied_documents")
-    whole = F.array(F.struct(F.lit(0).alias("begin"), F.lit((1 << 31) - 1).alias("end"))).alias("_runs")
-    others = base.select("_id", "_row", "_text").join(copies, ["_id", "_row"], "left_anti")
-    runs = columns.stage(_long_repeats(others).union(copies.select("_id", "_row", whole)), "long_repeats")
-    base = base.join(runs, ["_id", "_row"], "left").select("_id", "_row", "_doc", _without_runs().alias("_text"))
-    texts = base.select("_id", "_row", "_text")
-    repeats = columns.stage(_repeats(texts), "repeated_chunks")
-    cuts = repeats.where("cut").join(_ambiguous(texts, repeats), "hash", "left_anti")
-    cuts = cuts.groupBy("_id", "_row").agg(F.collect_set("at").alias("_cut"))
-    rest = F.array_join(F.filter("_chunks", lambda _, i: ~F.array_contains("_cut", i)), "")
-    whole = chunked(base.join(cuts, ["_id", "_row"], "left"))
-    kept = whole.select("_doc", F.when(F.col("_cut").isNull(), F.col("_text")).otherwise(rest).alias("_kept"))
-    removed = F.coalesce(F.length("_doc.text") - F.length("_kept"), F.lit(0)).cast("long")
-    return kept.select(
-        *[F.col("_kept").alias("text") if c == "text" else F.col(f"_doc.`{c}`").alias(c) for c in names], removed.alias("n_removed")
-    )
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc")
+    cuts = _cuts(docs.select(doc, F.col("text").cast("string").alias("text")))
+    others = F.struct(*[docs[f"`{c}`"] for c in names if c != "text"]).alias("_doc")
+    rows = docs.select(doc, others, F.col("text").alias("_text")).join(cuts, "doc", "left").select("_doc", "_text", "cuts")
+    schema = rows.drop("cuts").schema.add("_removed", "long")
+    kept = map_batches(rows, _cut, schema)
+    return kept.select(*[F.col("_text" if c == "text" else f"_doc.`{c}`").alias(c) for c in names], F.col("_removed").alias("n_removed"))

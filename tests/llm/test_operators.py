@@ -139,6 +139,32 @@ def test_line_dedup_cuts_passages_without_whole_sentences(spark):
     assert all(r["n_removed"] == len(texts[r["doc_id"]]) - len(r["text"]) for r in rows)
 
 
+def test_line_dedup_cuts_every_long_run_that_stands_earlier(spark):
+    halves = [words(700, 40), words(701, 40)]
+    texts = {
+        1: f"{words(710, 20)} {halves[0]} {words(711, 9)}", 2: f"{words(712, 20)} {halves[1]} {words(713, 9)}",
+        3: f"{words(714, 11)} {halves[0]} {halves[1]} {words(715, 60)}", 4: f"{words(716, 30)}  {halves[0]}\n{halves[1]} {words(717, 30)}",
+        5: " ".join(["ha"] * 120), 6: None, 7: "", 8: " \n", 9: f"é{words(718, 3)} {words(715, 60)}",
+    }
+    pick = random.Random(3)
+    pool = [words(720 + k, 30) for k in range(12)]  # without sentence ends, so that a text is one chunk
+    texts |= {20 + k: " ".join([f"x{k}", *pick.choices(pool, k=6)]) for k in range(40)}
+    size, seen, left = line_dedup.MIN_WORDS, set(), {}
+    for i, text in sorted(texts.items()):
+        own = (text or "").split()
+        gone = set()
+        for k in range(len(own) - size + 1):
+            run = tuple(own[k : k + size])
+            if run in seen:
+                gone.update(range(k, k + size))
+            seen.add(run)
+        left[i] = [w for k, w in enumerate(own) if k not in gone]
+    rows = {r["doc_id"]: r for r in line_dedup.dedup_lines(table(spark, texts)).collect()}
+    assert {i: (r["text"] or "").split() for i, r in rows.items()} == left
+    assert all(r["n_removed"] == len(texts[i] or "") - len(r["text"] or "") for i, r in rows.items())
+    assert rows[6]["text"] is None and rows[8]["text"] == " \n" and len(left[4]) == 60
+
+
 def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(k, rng.normal(size=8).astype(np.float32).tolist()) for k in range(300)]
