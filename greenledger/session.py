@@ -59,8 +59,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/greenledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet; Spark then removes the shuffle files behind it, which nothing reads again."""
+    conf = df.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP, "false")
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def written_copy(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh work folder and read it back, so that every later use sees the same rows."""
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    write_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
