@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenledger.session import work_dir
+from greenledger.session import work_dir, write_table
 from greenledger.sources.storage import remove_own
 
 SLICE_BYTES = 1 << 20
@@ -31,16 +31,17 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-_staged: list[str] = []
+_staged: list[tuple[str, str]] = []
 
 
-def remove_staged(spark: SparkSession) -> None:
-    """Remove the copies that :func:`stage` has written so far in this process.
+def remove_staged(spark: SparkSession, *names: str) -> None:
+    """Remove the copies that :func:`stage` has written so far in this process, or only those under ``names``.
 
     For callers that have written the results built on them.
     """
-    while _staged:
-        remove_own(spark, _staged.pop())
+    for copy in [c for c in _staged if not names or c[0] in names]:
+        _staged.remove(copy)
+        remove_own(spark, copy[1])
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -50,8 +51,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    _staged.append(path)
-    df.write.parquet(path)
+    _staged.append((name, path))
+    write_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
 
 

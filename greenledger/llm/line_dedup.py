@@ -220,13 +220,16 @@ def _cuts(texts: DataFrame) -> DataFrame:
     copied = (F.col("hash").bitwiseAND(int(_KIND)) == int(_COPY)) & (F.col("doc") > F.col("first"))
     marks = _elsewhere(features).groupBy("doc").agg(F.max(copied).alias("copied"), F.collect_list("hash").alias("marks"))
     marks = columns.stage(marks.select("doc", "copied", F.when(~F.col("copied"), F.col("marks")).alias("marks")), "shared_features")
+    columns.remove_staged(texts.sparkSession, "passage_features")
     # A copy's passages all stand in the first document with its text, so only that one is looked at further.
     marked = texts.join(marks.where("not copied"), "doc").select("doc", "text", "marks")
     places = columns.stage(map_batches(marked, _places, f"{_FOUND}, chunk binary"), "shared_places")
     unequal = places.where("chunk is not null").select("hash", "chunk").distinct().groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
     later = _elsewhere(places.drop("chunk")).where("doc > first").join(unequal, "hash", "left_anti")
     copies = marks.where("copied").select("doc", F.array(F.lit(int(_COPY)).cast("long")).alias("cuts"))
-    return columns.stage(later.groupBy("doc").agg(F.collect_list("hash").alias("cuts")).union(copies), "passages_to_cut")
+    cuts = columns.stage(later.groupBy("doc").agg(F.collect_list("hash").alias("cuts")).union(copies), "passages_to_cut")
+    columns.remove_staged(texts.sparkSession, "shared_features", "shared_places")
+    return cuts
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
