@@ -135,11 +135,38 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(_rows(hashes, check, docs), ["hash", "check", "doc"])
 
 
+def _own(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only within one document."""
+    return (hashes ^ doc.astype(_U) << _U(2)) * _U(0x9E3779B97F4A7C15) + doc.astype(_U)
+
+
+def _among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Whether each value is in a list, which is short as a rule."""
+    if not len(listed):
+        return np.zeros(len(values), bool)
+    listed = np.sort(listed)
+    return listed[np.minimum(np.searchsorted(listed, values), len(listed) - 1)] == values
+
+
 def _listed(hashes: np.ndarray, doc: np.ndarray, lists: pa.Array) -> np.ndarray:
     """Whether each hash is in the list of its document."""
     size = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-    own = lambda h, d: columns.mix(h + d.astype(_U) * _U(0x9E3779B97F4A7C15))
-    return np.isin(own(hashes, doc), own(lists.flatten().to_numpy().view(_U), np.repeat(np.arange(len(lists)), size)))
+    found = np.zeros(len(hashes), bool)
+    some = np.flatnonzero((size > 0)[doc])
+    listed = _own(lists.flatten().to_numpy().view(_U), np.repeat(np.arange(len(lists)), size))
+    found[some] = _among(_own(hashes[some], doc[some]), listed)
+    return found
+
+
+def _again(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether each hash stands further ahead in its document too."""
+    own = _own(hashes, doc)
+    ordered = np.sort(own)
+    twice = np.flatnonzero(_among(own, ordered[1:][ordered[1:] == ordered[:-1]]))
+    order = twice[np.argsort(own[twice], kind="stable")]
+    again = np.zeros(len(hashes), bool)
+    again[order[1:]] = own[order[1:]] == own[order[:-1]]
+    return again
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +181,9 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shared = _listed(chunks, text.doc[begin], marks)
             begin, after, chunks = begin[shared], after[shared], chunks[shared]
             hashes = np.concatenate([_sequences(text.hashes, MIN_WORDS, first) & ~_KIND | _WINDOW, chunks])
-            check = np.concatenate([_sequences(columns.mix(text.hashes + _U(1)), MIN_WORDS, first), np.zeros(len(chunks), _U)])
+            # With 16 bits more, even a trillion windows hardly ever agree by chance.
+            more = _sequences(columns.mix(text.hashes + _U(1)), MIN_WORDS, first) >> _U(48)
+            check = np.concatenate([more, np.zeros(len(chunks), _U)])
             raw = text.data.tobytes()
             held = [None] * len(first) + [raw[s:e] for s, e in zip(text.start[begin], text.end[after - 1], strict=True)]
             found = _rows(hashes, check, ids[a + text.doc[np.concatenate([first, begin])]])
@@ -168,24 +197,20 @@ def _repeated(text: _Text, cuts: pa.Array) -> np.ndarray:
     begin, after = np.concatenate([first, chunk_first]), np.concatenate([first + MIN_WORDS, chunk_after])
     hashes = np.concatenate([_sequences(text.hashes, MIN_WORDS, first) & ~_KIND | _WINDOW, chunks])
     doc = text.doc[begin]
-    order = np.lexsort((hashes, doc))
-    again = np.zeros(len(order), bool)
-    again[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]) & (doc[order[1:]] == doc[order[:-1]])
-    cut = again | _listed(hashes, doc, cuts)
+    cut = _again(hashes, doc) | _listed(hashes, doc, cuts)
     n = len(text.start) + 1
     inside = np.cumsum(np.bincount(begin[cut], minlength=n) - np.bincount(after[cut], minlength=n))[:-1] > 0
     return inside | _listed(np.full(len(text.doc), _COPY), text.doc, cuts)
 
 
-def _without(text: _Text, words: np.ndarray) -> np.ndarray:
-    """Which bytes go with the words: their own, the blanks after them, and those at the text's beginning."""
+def _without(text: _Text, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges of bytes that go with the words: their own, the blanks after them, and those at the text's beginning."""
     opening = np.append(True, text.doc[1:] != text.doc[:-1])
     begin = np.where(opening, text.offsets[text.doc], text.start)
     after = np.where(np.append(opening[1:], True), text.offsets[text.doc + 1], np.append(begin[1:], 0))
-    edges = np.zeros(len(text.data) + 1, np.int8)
-    edges[begin[words]] += 1
-    edges[after[words]] -= 1
-    return np.cumsum(edges[:-1], dtype=np.int8) > 0
+    gone = np.flatnonzero(words)
+    new = opening[gone] | np.append(True, begin[gone[1:]] != after[gone[:-1]])
+    return begin[gone[new]], after[gone[np.append(new[1:], True)]]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,17 +218,20 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(1)
         data, offsets = columns.utf8(texts)
-        gone = np.zeros(len(data), bool)
+        ranges = [np.zeros((0, 2), np.int64)]
         for a, b, text in _texts(texts):
             words = _repeated(text, batch.column(2).slice(a, b - a))
             if words.any():
-                gone[offsets[a] : offsets[b]] = _without(text, words)
+                ranges.append(np.stack(_without(text, words), 1) + offsets[a])
+        begin, after = np.concatenate(ranges).T
         removed = np.zeros(len(batch), np.int64)
-        if gone.any():
-            passed = lambda which: np.append(0, np.cumsum(which))[offsets]
-            removed = np.diff(passed(gone & (data & 0xC0 != 0x80)))
-            ends = (offsets - passed(gone)).astype(np.int64)
-            kept = pa.Array.from_buffers(pa.large_string(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(data[~gone])])
+        if len(begin):
+            doc = np.searchsorted(offsets, begin, "right") - 1
+            np.add.at(removed, doc, [np.count_nonzero(data[b:a] & 0xC0 != 0x80) for b, a in zip(begin, after, strict=True)])
+            lost = np.bincount(doc, after - begin, len(batch)).astype(np.int64)
+            ends = offsets - np.append(0, np.cumsum(lost))
+            rest = np.concatenate([data[a:b] for a, b in zip(np.append(0, after), np.append(begin, len(data)), strict=True)])
+            kept = pa.Array.from_buffers(pa.large_string(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(rest)])
             texts = pc.if_else(pc.is_null(texts), pa.scalar(None, pa.large_string()), kept).cast(pa.string())
         yield pa.RecordBatch.from_arrays([batch.column(0), texts, pa.array(removed)], ["_doc", "_text", "_removed"])
 
