@@ -27,7 +27,9 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou",
 }
 _EDGE = ".,;:?\"'()[]{}#%&~^=/\\<>"
-_APART = re.compile(r"(?<!\S)(?:[^\W\d_][ .\-_*]){3,}[^\W\d_](?!\S)")
+#: Signs that may part the letters of one word.
+_GAPS = " .-_"
+_APART = re.compile(r"(?<!\S)(?:(?:[^\W_]|[@$!|+(€*])[ .\-_*]){2,}(?:[^\W_]|[@$!|+(€*])(?!\S)")
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
 _WORDS = re.compile(r"[^\W\d_]{3,}")
 _LETTERS = 28
@@ -71,23 +73,32 @@ class Restorer:
         self.model = model.tolist()
 
     def word(self, word: str) -> str:
-        """Viterbi search over the letters of one word; the state is the last two letters."""
-        best = {(0, 0): (0.0, "")}
+        """Viterbi search over the letters of a word, or of words spelled with gaps; the state is the last two letters.
+
+        A gap stands for nothing or, where the letters around it hardly go together, for the end of a word.
+        """
+        best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         before = ""
         for sign in word:
-            letters = LOOKALIKES.get(sign, sign)
-            found: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in best.items():
-                for letter in letters:
-                    code = ord(letter) - 96 if "a" <= letter <= "z" else 27
-                    new = score + self.model[a][b][code] - (0.5 if letter != sign else 0.0)
-                    if new > found.get((b, code), (-math.inf, ""))[0]:
-                        found[b, code] = (new, text + letter)
-                if sign == before:  # the sign repeats the one before and stands for nothing
-                    if score - 1.0 > found.get((a, b), (-math.inf, ""))[0]:
-                        found[a, b] = (score - 1.0, text)
-            best, before = found, sign
-        return max((score + self.model[a][b][0], text) for (a, b), (score, text) in best.items())[1]
+            found: dict[tuple[int, int], tuple[float, tuple]] = {}
+            gap = sign in _GAPS
+            # What it costs to read the sign as nothing; a repeated letter may do so too.
+            skip = 0.0 if gap else 1.0 if sign in ("*", before) else None
+            for (a, b), (score, path) in best.items():
+                for letter in " " if gap else LOOKALIKES.get(sign, sign):
+                    code = 0 if gap else ord(letter) - 96 if "a" <= letter <= "z" else 27
+                    new = score + self.model[a][b][code] - (2.0 if gap else 0.5 if letter != sign else 0.0)
+                    if new > found.get((b, code), (-math.inf,))[0]:
+                        found[b, code] = (new, (path, letter))
+                if skip is not None and score - skip > found.get((a, b), (-math.inf,))[0]:
+                    found[a, b] = (score - skip, path)
+            best, before = found, before if gap else sign
+        _, path = max(((score + self.model[a][b][0], path) for (a, b), (score, path) in best.items()), key=lambda end: end[0])
+        letters = []
+        while path:
+            path, letter = path
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def readings(self, word: str) -> set[str]:
         """The plain words that one blank-free piece of text may stand for."""
@@ -105,11 +116,12 @@ def _features(word: str) -> set[str]:
 
 
 def _pieces(text: str, restorer: Restorer) -> set[str]:
-    """Distinct blank-free pieces of a text in lower case; words spelled with gaps are closed up."""
+    """Distinct blank-free pieces of a text in lower case; words spelled with gaps are restored."""
     text = text.lower()
     pieces = set(text.split())
-    if _APART.search(text):
-        pieces.update(restorer.word(re.sub(r"[ .\-_*]", "", m[0])) for m in _APART.finditer(text))
+    for run in _APART.finditer(text):
+        if sum(map(str.isalpha, run[0])) > 1:
+            pieces.update(restorer.word(run[0]).split())
     return pieces
 
 

@@ -213,10 +213,11 @@ def test_toxicity_on_held_out_texts(spark):
         return " ".join([*own[:9], bad, *own[9:]])
 
     train = {k: text(k, ("grobian", "flegel")[k % 4 // 2] if k % 2 else "garten") for k in range(80)}
-    test = {100: text(100, "gr0b1an"), 101: text(101, "fleeegel"), 102: text(102, "garten"), 103: None, 104: "", 105: text(105, "f l e g e l")}
+    test = {100: text(100, "gr0b1an"), 101: text(101, "fleeegel"), 102: text(102, "garten"), 103: None, 104: "", 105: text(105, "f l e g e l"),
+            106: text(106, "g r 0 b 1 a n"), 107: text(107, "f-l-3-g-e-l"), 108: text(108, "1 2 3 4"), 109: text(109, "g a r t e n")}
     labels = spark.createDataFrame([(k, k % 2) for k in train], "doc_id long, toxic int")
     scores = {r["doc_id"]: r["score"] for r in toxicity.score_documents(table(spark, train | test), labels).collect()}
-    assert {k for k in test if scores[k] >= 0.5} == {100, 101, 105}
+    assert {k for k in test if scores[k] >= 0.5} == {100, 101, 105, 106, 107}
 
 
 def test_word_piece_counts_equal_the_library(spark):
