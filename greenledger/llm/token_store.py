@@ -147,3 +147,29 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
     placed = blocks.join(begins, "part").select((F.col("begin") + F.col("first")).alias("begin"), "doc_ids", "lengths", "codes")
     return map_batches(placed, run, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def read_tokens(spark: SparkSession, path: str, places: DataFrame) -> DataFrame:
+    """Single tokens of a store: doc_id, index and id for every distinct (doc_id, index) in ``places``.
+
+    ``index`` counts a document's ids from 0, its end id included.  Only the blocks that hold an asked document have their
+    codes looked at, and no other token is decoded.  Places outside a document, unknown documents and nulls give no row; a doc_id
+    stored several times gives a row for each.
+    """
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    held = blocks.select("part", "first", F.posexplode("doc_ids").alias("nth", "doc_id"))
+    asked = places.select(F.col("doc_id").cast("long"), F.col("index").cast("long")).where("index >= 0").distinct()
+    by_block = held.join(asked, "doc_id").groupBy("part", "first").agg(F.collect_list(F.struct("nth", "index")).alias("asked"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_ids, lengths, data, nth, index in zip(*batch.columns, strict=True):
+                codes, n = TokenCodes(data.as_py()), lengths.values.to_numpy()
+                nth, index = nth.values.to_numpy(), index.values.to_numpy()
+                inside = index < n[nth]
+                nth, index = nth[inside], index[inside]
+                ids = [codes[int(i)] for i in (np.cumsum(n) - n)[nth] + index]
+                yield pa.RecordBatch.from_arrays([doc_ids.values.take(pa.array(nth)), pa.array(index), pa.array(ids, pa.int64())], ["doc_id", "index", "id"])
+
+    found = blocks.join(by_block, ["part", "first"]).select("doc_ids", "lengths", "codes", "asked.nth", "asked.index")
+    return map_batches(found, run, "doc_id long, index long, id long")

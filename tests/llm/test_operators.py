@@ -264,6 +264,10 @@ def test_packed_and_stored_ids_are_the_tokenizers(spark, tmp_path):
             own = ids[row["doc_id"]]
             assert (row["start"], row["n_tokens"], zlib.crc32(bytes(row["ids"]))) == (start, len(own), zlib.crc32(own.tobytes()))
             start += len(own)
+        asked = [(i, k) for i, own in ids.items() for k in (-1, 0, len(own) // 2, len(own) - 1, len(own))] + [(999, 0), (None, 0), (70, None)]
+        found = token_store.read_tokens(spark, path, spark.createDataFrame(asked, "doc_id long, index long")).collect()
+        expected = {(i, k, int(ids[i][k])) for i, k in asked if i in ids and k is not None and 0 <= k < len(ids[i])}
+        assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
