@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from greenledger.session import work_dir, write_table
 from greenledger.sources.storage import remove_own
 
-SLICE_BYTES = 1 << 20
+#: Texts are worked on in ranges of this size, since the helpers take up to 60 bytes of memory for each byte.
+SLICE_BYTES = 1 << 18
 SPACES = b" \t\n\x0b\x0c\r"
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1

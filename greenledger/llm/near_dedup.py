@@ -120,8 +120,10 @@ def _full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [s.tobytes() for s in shingle_sets(*columns.utf8(batch.column(1)), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.binary())], ["id", "own"])
+            for at in range(0, len(batch), TILE):
+                some = batch.slice(at, TILE)
+                own = [s.tobytes() for s in shingle_sets(*columns.utf8(some.column(1)), words)]
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(own, pa.binary())], ["id", "own"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
     return map_batches(texts, run, "id long, own binary")
