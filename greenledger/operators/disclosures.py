@@ -47,16 +47,24 @@ def restatement_impact(emissions: DataFrame) -> DataFrame:
 def emissions_as_known(emissions: DataFrame, first_year: int = 2016, last_year: int = 2026) -> DataFrame:
     """Per company-year, its emissions as they were known at the end of each calendar year, before later restatements.
 
-    A line's last amount of a calendar year holds from the end of that year until the year before its next one.  So each line is
-    first reduced to one amount per calendar year, and the as-of join becomes a short window over those.
+    A line's last amount of a calendar year holds from the end of that year until the year before its next one; of several on one
+    date, the largest counts.  One sort by line and date finds these amounts, and each company-year is summed up for all calendar
+    years at once, so a task holds company-years in memory, not lines.
     """
-    year = F.year("disclosed_at")
-    yearly = dated_amounts(emissions).groupBy(*LINE_KEY, year.alias("known")).agg(F.max_by("co2e", "disclosed_at").alias("co2e"))
-    following = F.lead("known").over(Window.partitionBy(*LINE_KEY).orderBy("known"))
-    held = yearly.select("*", F.greatest("known", F.lit(first_year)).alias("begin"), F.coalesce(following - 1, F.lit(last_year)).alias("next"))
-    held = held.withColumn("end", F.least("next", F.lit(last_year))).where("begin <= end")
-    each = held.select("ticker", "reporting_year", F.explode(F.sequence("begin", "end")).alias("as_of_year"), "co2e")
-    return each.groupBy("ticker", "reporting_year", "as_of_year").agg(F.count("*").alias("lines"), F.sum("co2e").alias("co2e"))
+    amount = F.col("co2e_mt_million") * X.unit_factor("unit")
+    rows = emissions.select(*LINE_KEY, "disclosed_at", amount.alias("co2e"), F.year("disclosed_at").alias("known"))
+    following = F.lead("known").over(Window.partitionBy(*LINE_KEY).orderBy("disclosed_at", "co2e"))
+    dated = rows.dropna(subset=["scope", "source_disclosure", "disclosed_at", "co2e"]).withColumn("following", following)
+    yearly = dated.where("following is null or following > known")
+    last = F.coalesce(F.col("following") - 1, F.lit(last_year))
+    years = range(first_year, last_year + 1)
+    sums = []
+    for year in years:
+        held = F.lit(year).between(F.col("known"), last)
+        sums += [F.count_if(held).alias(f"lines_{year}"), F.sum(F.when(held, F.col("co2e"))).alias(f"co2e_{year}")]
+    known = yearly.groupBy("ticker", "reporting_year").agg(*sums)
+    each = F.array(*[F.struct(F.lit(y).alias("as_of_year"), F.col(f"lines_{y}").alias("lines"), F.col(f"co2e_{y}").alias("co2e")) for y in years])
+    return known.select("ticker", "reporting_year", F.inline(each)).where("lines > 0")
 
 
 def restatement_bursts(emissions: DataFrame, gap_days: int = BURST_GAP_DAYS) -> DataFrame:

@@ -16,7 +16,7 @@ from greenledger.operators import approx, contracts, disclosures, emissions, mas
 from greenledger.plans import etl, trusted
 from greenledger.session import work_dir
 from greenledger.sources import catalog
-from greenledger.sources.tables import Tables
+from greenledger.sources.tables import Tables, dealt_out
 
 
 def _t(spark: SparkSession, source_dir: str) -> Tables:
@@ -141,7 +141,8 @@ def restatement_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def emissions_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each company-year's emissions as they were known at the end of every calendar year."""
-    return disclosures.emissions_as_known(_t(spark, source_dir).scope_emissions)
+    rows = _t(spark, source_dir).scope_emissions
+    return disclosures.emissions_as_known(dealt_out(rows, rows, "ticker", "reporting_year"))
 
 
 def restatement_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,7 +165,8 @@ def emissions_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
 def emissions_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trusted yearly emissions of every company and scope, with skipped years estimated."""
     t = _t(spark, source_dir)
-    return trusted.filled_emissions(trusted.current_lines(trusted.classified_emissions(t.scope_emissions, t.company)))
+    classified = trusted.classified_emissions(t.scope_emissions, t.company)
+    return trusted.filled_emissions(trusted.current_lines(classified))
 
 
 def trusted_master_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from greenledger import model
 from greenledger.operators import approx, disclosures, peers
 from greenledger.plans import etl, trusted
 from greenledger.sources import catalog, csv_io, storage
+from greenledger.sources import tables as stored_tables
 from greenledger.sources.tables import read_table
 from greenledger.streaming import disclosures as live
 
@@ -34,6 +35,19 @@ def test_a_late_restatement_changes_only_later_years(spark):
     assert [(r["as_of_year"], r["lines"], r["co2e"]) for r in found] == [(y, 2, 15.0 if y < 2023 else 17.0) for y in range(2019, 2027)]
 
 
+def test_a_larger_table_is_dealt_out_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(stored_tables, "ROWS_PER_TASK", 10)
+    table = spark.range(1000)
+    assert stored_tables.dealt_out(table, table, "id").select(F.spark_partition_id()).distinct().count() > 90
+
+
+def test_amounts_as_known_sort_each_line_once(spark):
+    rows = [line(2020, 1.0, "2021-01-01"), line(2020, 3.0, "2021-06-01"), line(2020, 2.0, "2021-06-01"), line(2020, 9.0, "2030-01-01")]
+    found = disclosures.emissions_as_known(spark.createDataFrame(rows, EMISSIONS).repartition(3, "ticker", "reporting_year"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r["as_of_year"], r["lines"], r["co2e"]) for r in found.collect()} == {(y, 1, 3.0) for y in range(2021, 2027)}
+
+
 def test_bursts_end_after_thirty_days(spark):
     rows = [line(y, 1.0, "2020-01-01") for y in (2015, 2016, 2017)]
     rows += [line(2015, 2.0, "2021-01-01"), line(2016, 3.0, "2021-01-30T23:59:59"), line(2016, 4.0, "2021-03-01T23:59:59"), line(2017, 1.0, "2021-03-02")]
