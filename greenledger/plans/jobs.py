@@ -166,7 +166,7 @@ def emissions_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trusted yearly emissions of every company and scope, with skipped years estimated."""
     t = _t(spark, source_dir)
     classified = trusted.classified_emissions(t.scope_emissions, t.company)
-    return trusted.filled_emissions(trusted.current_lines(classified))
+    return trusted.filled_emissions(trusted.current_lines(dealt_out(classified, t.scope_emissions, "ticker", "reporting_year", "scope")))
 
 
 def trusted_master_build(spark: SparkSession, source_dir: str) -> DataFrame:
