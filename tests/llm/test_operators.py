@@ -22,7 +22,7 @@ from greenledger.llm import (
     token_store,
     toxicity,
 )
-from greenledger.llm.suffixes import common_prefixes, suffix_array
+from greenledger.llm.suffixes import common_prefixes, prefix_ranks, suffix_array
 from greenledger.llm.tokens import Encoder, tokenizer_file
 
 DOCS = "doc_id long, text string, _id string, hash int"
@@ -113,6 +113,16 @@ def test_suffix_array_and_prefixes():
             assert min(found, 20) == min(same, 20)
 
 
+def test_prefix_ranks_stop_at_the_wanted_depth():
+    text = words(3, 40).encode() * 3 + b"a" * 60
+    for depth in (8, 11, 16, 45, 100):
+        ranks = prefix_ranks(np.frombuffer(text, np.uint8), depth).tolist()
+        places = range(len(text) - depth + 1)
+        order = sorted(places, key=lambda k: ranks[k])
+        assert [text[k : k + depth] for k in order] == sorted(text[k : k + depth] for k in places)
+        assert len({ranks[k] for k in places}) == len({text[k : k + depth] for k in places})
+
+
 def test_line_dedup_cuts_shared_passages_once(spark):
     passage = " ".join(f"{words(k, 9)}." for k in range(300, 312))
     texts = {k: f"{words(400 + k, 12)}. {passage} {words(500 + k, 12)}." for k in range(1, 5)}
