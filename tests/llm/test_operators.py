@@ -72,6 +72,21 @@ def test_near_duplicates_equal_brute_force(spark):
     }
 
 
+def test_compared_texts_are_picked_without_a_shuffle(spark, monkeypatch):
+    docs, ids = table(spark, {k: words(k, 20) for k in range(9)}), spark.createDataFrame([(2,), (5,)], "id long")
+    monkeypatch.setattr(near_dedup, "map_batches", lambda texts, *_: texts)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for limit, join in ((2, "BroadcastHashJoin"), (1, "SortMergeJoin")):
+            monkeypatch.setattr(near_dedup, "SENT_IDS", limit)
+            picked = near_dedup._full_sets(docs, ids, 2)
+            assert join in picked._jdf.queryExecution().executedPlan().toString()
+            assert sorted(r["id"] for r in picked.collect()) == [2, 5]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_repeated_strings_equal_brute_force(spark):
     texts, length = corpus(), 100
     raw = {i: (t or "").encode() for i, t in texts.items()}
