@@ -3,6 +3,8 @@ built here and on the stored test tables."""
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 
 import pytest
@@ -353,3 +355,33 @@ def test_quoted_line_breaks_are_read_on_request(spark, scratch):
     schema = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("note", T.StringType())])
     rows = csv_io.read_by_header(spark, f"{scratch}/lines.csv", schema, multi_line=True).collect()
     assert [(r["x"], r["note"]) for r in rows] == [(1, "two\nlines"), (2, "one")]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_read_a_file_with_quoted_line_breaks(spark, scratch, line_end):
+    notes = ["plain", '"two\nlines"', '"a ""quoted""\n\n,""\n"', '""', "", '5" pipe', '"x,"",\n""y"""', '"' + "\n1,\n" * 20 + '"', '","', '"\n"']
+    text = line_end.join(["x,note", *[f"{k},{notes[k * k % 97 % len(notes)]}" for k in range(200)], "", ""])
+    with open(f"{scratch}/lines.csv", "w", newline="") as f:
+        f.write(text)
+    schema = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("note", T.StringType())])
+    wanted = [(int(x), note) for x, note in list(csv.reader(io.StringIO(text, newline="")))[1:201]]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        rows = csv_io.read_by_header(spark, f"{scratch}/lines.csv", schema, multi_line=True)
+        assert rows.rdd.getNumPartitions() > 1
+        found = rows.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r["x"], r["note"] or "") for r in found) == wanted
+    assert not any(r["_malformed"] for r in found) and {r["note"] for r in found} >= {"", None}
+
+
+@pytest.mark.parametrize("other", ["y,x\n3,4\n", "x,y\r3,4\r"])
+def test_another_header_fails_with_quoted_line_breaks_too(spark, scratch, other):
+    for name, text in (("a", "x,y\n1,2\n"), ("b", other)):
+        with open(f"{scratch}/{name}.csv", "w", newline="") as f:
+            f.write(text)
+    schema = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType())])
+    with pytest.raises(Exception, match="a file has other columns"):
+        csv_io.read_by_header(spark, [f"{scratch}/a.csv", f"{scratch}/b.csv"], schema, multi_line=True).collect()
