@@ -128,6 +128,34 @@ def test_master_export_round_trip(spark, sf_small, scratch):
     assert t.company is not None
 
 
+def test_export_is_joined_from_the_parts_of_many_tasks(spark, scratch, monkeypatch):
+    path, sizes, join = f"{scratch}/deep/rows.csv", [], storage.join_files
+
+    def noting(spark, folders, target):
+        sizes.extend(os.path.getsize(f"{folders[-1]}/{name}") for name in os.listdir(folders[-1]) if name.startswith("part-"))
+        join(spark, folders, target)
+
+    monkeypatch.setattr(storage, "join_files", noting)
+    monkeypatch.setattr(storage, "joins_files", lambda *_: False)
+    digests = [F.sha2(F.concat(F.lit(k), F.col("id")).cast("binary"), 512) for k in range(4)]  # hardly compressed, so that the parts stay apart
+    texts = F.concat(F.lit('Zoë, "a"\n'), *digests)
+    rows = spark.range(20_000).select("id", texts.alias("text")).orderBy(F.desc("id"))
+    csv_io.export_csv(rows, path)
+    with open(path, "rb") as f:
+        by_one_task = f.read()
+    csv_io.export_csv(rows.limit(1), path)
+    monkeypatch.undo()
+    monkeypatch.setattr(storage, "join_files", noting)
+    csv_io.export_csv(rows, path)
+    with open(path, "rb") as f:
+        assert f.read() == by_one_task
+    assert len(sizes) > 2 and max(sizes) < len(by_one_task) / 2
+    back = csv_io.read_export(spark, path, rows.schema)  # checksums of the earlier file would make this fail
+    assert back.count() == by_one_task.count(b"\n") - 1
+    csv_io.export_csv(rows.where("id < 0"), path)
+    assert spark.read.text(path).collect() == [("id,text",)]
+
+
 def test_ragged_fold_and_quarantine(spark, scratch):
     lines = (
         "stage,risk_type,likelihood,impact,inherent_score,narrative\n"
